@@ -105,6 +105,12 @@ def comment_post_join(spark: SparkSession, folder: str) -> DataFrame:
                          "post_ingestion_time", "post_ingestion_date", "tag")
 
 
+def marts_from_bronze(posts: DataFrame, comments: DataFrame, post_payload: list[str] | None = None,
+                      comment_payload: list[str] | None = None) -> DataFrame:
+    """Split two bronze histories keyed on ``id`` and return the three marts over their clean rows, long."""
+    return marts.gold_marts(clean_rows(posts, ("id",), post_payload), clean_rows(comments, ("id",), comment_payload))
+
+
 # Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
 
 USER_ACTIVITY_SQL = f"""
