@@ -65,8 +65,22 @@ class CleanDiff:
     new: DataFrame
 
 
-def upsert(spark: SparkSession, state: CleanState, changes: DataFrame) -> CleanDiff:
-    """Merge ``changes`` into the clean state; returns the clean rows that left and arrived."""
+@dataclass(frozen=True)
+class PlannedUpsert:
+    """A merge computed but not yet applied: the new latest rows of the touched buckets."""
+
+    state: CleanState
+    buckets: list[int]
+    newest: DataFrame
+    diff: CleanDiff
+
+    def invalid(self) -> DataFrame:
+        """Latest versions of touched ids that are invalid after the merge."""
+        return self.newest.filter(~all_present(list(self.state.entity.payload))).drop(merge.BUCKET)
+
+
+def plan_upsert(spark: SparkSession, state: CleanState, changes: DataFrame) -> PlannedUpsert:
+    """Compute the merge of ``changes`` into the state, materialised, without touching the tables."""
     e = state.entity
     keyed = changes.filter(F.col("id").isNotNull())
     buckets = merge.touched_buckets(keyed, e.keys, state.buckets)
@@ -79,10 +93,22 @@ def upsert(spark: SparkSession, state: CleanState, changes: DataFrame) -> CleanD
     valid = all_present(list(e.payload))
     ids = keyed.select("id").distinct()
     old = stored_clean.join(ids, "id", "left_semi").checkpoint(eager=True)
-    merge.rewrite_buckets(spark, state.clean, newest.filter(valid), buckets)
-    merge.rewrite_buckets(spark, state.invalid, newest.filter(~valid), buckets)
     new = newest.filter(valid).drop(merge.BUCKET).join(ids, "id", "left_semi")
-    return CleanDiff(old, new)
+    return PlannedUpsert(state, buckets, newest, CleanDiff(old, new))
+
+
+def apply_upsert(spark: SparkSession, planned: PlannedUpsert) -> None:
+    """Rewrite the touched buckets of both state tables; safe to repeat."""
+    valid = all_present(list(planned.state.entity.payload))
+    merge.rewrite_buckets(spark, planned.state.clean, planned.newest.filter(valid), planned.buckets)
+    merge.rewrite_buckets(spark, planned.state.invalid, planned.newest.filter(~valid), planned.buckets)
+
+
+def upsert(spark: SparkSession, state: CleanState, changes: DataFrame) -> CleanDiff:
+    """Merge ``changes`` into the clean state; returns the clean rows that left and arrived."""
+    planned = plan_upsert(spark, state, changes)
+    apply_upsert(spark, planned)
+    return planned.diff
 
 
 def _upsert_job(spark: SparkSession, folder: str, entity: Entity, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -152,36 +178,64 @@ def _apply(spark: SparkSession, table: str, key: str, value: str, delta: DataFra
     merge.rewrite_buckets(spark, table, fresh, touched)
 
 
-def adjust_gold(spark: SparkSession, gold: GoldState, posts: CleanState, post_diff: CleanDiff,
-                comment_diff: CleanDiff) -> None:
-    """Apply the clean-table diffs of both entities to the three marts."""
+@dataclass(frozen=True)
+class MartDeltas:
+    """Signed per-group changes of the three marts (``_k`` group key, ``_d`` change)."""
+
+    user_activity: DataFrame
+    comments_per_post: DataFrame
+    user_engagement: DataFrame
+
+
+def gold_deltas(spark: SparkSession, current_posts: DataFrame, current_per_post: DataFrame,
+                post_diff: CleanDiff, comment_diff: CleanDiff) -> MartDeltas:
+    """Mart changes implied by the clean-table diffs of both entities.
+
+    ``current_posts`` (``id, userId``) and ``current_per_post`` (``postId,
+    total_comments``) are the state before the diffs are applied; only their
+    rows for touched posts are read.
+    """
     # Comments per post: each arriving clean comment adds one to its post, each leaving one retracts one.
     cpp_delta = _signed(comment_diff.new, "postId", 1).unionByName(_signed(comment_diff.old, "postId", -1))
     cpp_delta = cpp_delta.groupBy("_k").agg(F.sum("_d").alias("_d")).filter(F.col("_d") != 0).checkpoint(eager=True)
     # Posts whose engagement contribution may change: their clean row changed or their comment count did.
-    touched_posts = (post_diff.old.select(F.col("id").alias("_p")).unionByName(post_diff.new.select(F.col("id").alias("_p")))
+    touched_posts = (post_diff.old.select(F.col("id").alias("_p"))
+                     .unionByName(post_diff.new.select(F.col("id").alias("_p")))
                      .unionByName(cpp_delta.select(F.col("_k").alias("_p"))).distinct().checkpoint(eager=True))
-    old_cpp = spark.read.table(gold.comments_per_post).join(
-        touched_posts, F.col("postId") == F.col("_p"), "left_semi").select(
+    old_cpp = current_per_post.join(touched_posts, F.col("postId") == F.col("_p"), "left_semi").select(
         F.col("postId").alias("_p"), F.col("total_comments").alias("_old_n"))
-    counts = (touched_posts.join(old_cpp, "_p", "left").join(cpp_delta, touched_posts["_p"] == cpp_delta["_k"], "left")
+    counts = (touched_posts.join(old_cpp, "_p", "left")
+              .join(cpp_delta, touched_posts["_p"] == cpp_delta["_k"], "left")
               .select("_p", F.coalesce(F.col("_old_n"), F.lit(0)).alias("_old_n"),
                       (F.coalesce(F.col("_old_n"), F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0))).alias("_new_n")))
-    # Owners before and after: changed posts from the diff, unchanged ones from the (updated) clean table.
+    # Owners before and after: changed posts from the diff, unchanged ones from the current clean posts.
     changed_ids = post_diff.old.select("id").unionByName(post_diff.new.select("id")).distinct()
-    current = spark.read.table(posts.clean).select("id", "userId")
-    unchanged = current.join(touched_posts, F.col("id") == F.col("_p"), "left_semi").join(changed_ids, "id", "left_anti")
+    unchanged = (current_posts.join(touched_posts, F.col("id") == F.col("_p"), "left_semi")
+                 .join(changed_ids, "id", "left_anti"))
     old_owner = post_diff.old.select("id", "userId").unionByName(unchanged)
     new_owner = post_diff.new.select("id", "userId").unionByName(unchanged)
     gain = new_owner.join(counts, F.col("id") == F.col("_p")).select(
         F.col("userId").alias("_k"), F.col("_new_n").cast("bigint").alias("_d"))
     loss = old_owner.join(counts, F.col("id") == F.col("_p")).select(
         F.col("userId").alias("_k"), (-F.col("_old_n")).cast("bigint").alias("_d"))
-    engagement_delta = gain.unionByName(loss).checkpoint(eager=True)
-    activity_delta = _signed(post_diff.new, "userId", 1).unionByName(_signed(post_diff.old, "userId", -1))
-    _apply(spark, gold.user_activity, "userId", "total_posts", activity_delta, gold.buckets)
-    _apply(spark, gold.comments_per_post, "postId", "total_comments", cpp_delta, gold.buckets)
-    _apply(spark, gold.user_engagement, "userId", "comments_received", engagement_delta, gold.buckets)
+    engagement = gain.unionByName(loss).checkpoint(eager=True)
+    activity = (_signed(post_diff.new, "userId", 1).unionByName(_signed(post_diff.old, "userId", -1))
+                .checkpoint(eager=True))
+    return MartDeltas(activity, cpp_delta, engagement)
+
+
+def adjust_gold(spark: SparkSession, gold: GoldState, posts: CleanState, post_diff: CleanDiff,
+                comment_diff: CleanDiff) -> None:
+    """Apply the clean-table diffs of both entities to the three marts.
+
+    Reads the clean posts after the merge: unchanged posts have the same owner before and after.
+    """
+    current_posts = spark.read.table(posts.clean).select("id", "userId")
+    d = gold_deltas(spark, current_posts, spark.read.table(gold.comments_per_post).drop(merge.BUCKET),
+                    post_diff, comment_diff)
+    _apply(spark, gold.user_activity, "userId", "total_posts", d.user_activity, gold.buckets)
+    _apply(spark, gold.comments_per_post, "postId", "total_comments", d.comments_per_post, gold.buckets)
+    _apply(spark, gold.user_engagement, "userId", "comments_received", d.user_engagement, gold.buckets)
 
 
 def gold_marts_incremental(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:

@@ -12,6 +12,9 @@ import pytest
 ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
+# Python workers inherit the environment, not the driver's sys.path: let them import the package and tests.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [str(ROOT), str(ROOT / "tests")] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
 
 LANDED_TABLES = ("feed_sources", "api_responses", "post_versions", "comment_versions", "audit_log",
                  "orders", "lineitem")
