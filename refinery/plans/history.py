@@ -95,7 +95,8 @@ def _changed_sql(payload: list[str]) -> str:
 
 def _history_sql(table: str, payload: list[str]) -> str:
     return f"""
-SELECT id, ingestion_time, row_number() OVER (PARTITION BY id ORDER BY ingestion_time) AS version_no, changed
+SELECT id, ingestion_time, CAST(row_number() OVER (PARTITION BY id ORDER BY ingestion_time) AS INTEGER)
+         AS version_no, changed
 FROM (SELECT id, ingestion_time, CASE WHEN is_first THEN 'created' ELSE {_changed_sql(payload)} END AS changed
       FROM ({_polls_sql(table, payload)}))
 WHERE changed <> ''"""
@@ -113,7 +114,7 @@ WHERE prev_postId IS NOT NULL AND postId IS NOT NULL AND prev_postId <> postId
 
 def _churn_sql(entity: str, table: str, payload: list[str]) -> str:
     return f"""
-SELECT '{entity}' AS entity, CAST(ingestion_time AS DATE) AS day,
+SELECT '{entity}' AS entity, CAST(timezone('UTC', ingestion_time) AS DATE) AS day,
        count(*) FILTER (WHERE is_first) AS new_ids,
        count(*) FILTER (WHERE NOT is_first AND {_changed_sql(payload)} <> '') AS changed,
        count(*) FILTER (WHERE NOT is_first AND {_changed_sql(payload)} = '') AS unchanged

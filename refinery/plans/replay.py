@@ -141,6 +141,6 @@ REPEATED_SILVER_RUNS_SQL = f"""
 WITH d AS ({DAILY_SPLITS_SQL})
 SELECT 'clean' AS table_name, (SELECT clean_rows FROM d ORDER BY day DESC LIMIT 1) AS rows,
        (SELECT count(*) FROM d) AS runs
-UNION ALL SELECT 'quarantine', (SELECT sum(quarantine_rows) FROM d), (SELECT count(*) FROM d)
-UNION ALL SELECT 'duplicates', (SELECT sum(duplicate_rows) FROM d), (SELECT count(*) FROM d)
+UNION ALL SELECT 'quarantine', CAST((SELECT sum(quarantine_rows) FROM d) AS BIGINT), (SELECT count(*) FROM d)
+UNION ALL SELECT 'duplicates', CAST((SELECT sum(duplicate_rows) FROM d) AS BIGINT), (SELECT count(*) FROM d)
 """

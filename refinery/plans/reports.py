@@ -303,8 +303,8 @@ COMMENT_COLUMNS_SQL = "id, postId, name, email, body, ingestion_time, ingestion_
 NORMALIZED_EMAIL_SQL = r"lower(regexp_replace(email, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g'))"
 
 CURRENT_POST_SNAPSHOT_SQL = f"SELECT {POST_COLUMNS_SQL} FROM ({RANKED_POSTS_SQL}) WHERE rn = 1"
-POST_VERSION_RANK_SQL = f"SELECT {POST_COLUMNS_SQL}, rn AS version_rank FROM ({RANKED_POSTS_SQL})"
-COMMENT_VERSION_RANK_SQL = f"SELECT {COMMENT_COLUMNS_SQL}, rn AS version_rank FROM ({RANKED_COMMENTS_SQL})"
+POST_VERSION_RANK_SQL = f"SELECT {POST_COLUMNS_SQL}, CAST(rn AS INTEGER) AS version_rank FROM ({RANKED_POSTS_SQL})"
+COMMENT_VERSION_RANK_SQL = f"SELECT {COMMENT_COLUMNS_SQL}, CAST(rn AS INTEGER) AS version_rank FROM ({RANKED_COMMENTS_SQL})"
 
 FIRST_VERSION_SILVER_POSTS_SQL = """
 SELECT id, userId, title, body, ingestion_time, ingestion_date,
@@ -389,7 +389,7 @@ PAYLOAD_NULL_PROFILE_SQL = (
 
 def _conflicts_sql(entity: str, table: str, payload: str) -> str:
     return f"""
-SELECT '{entity}' AS entity, id, ingestion_time, sum(n) AS rows, count(*) AS variants
+SELECT '{entity}' AS entity, id, ingestion_time, CAST(sum(n) AS BIGINT) AS rows, count(*) AS variants
 FROM (SELECT id, ingestion_time, count(*) AS n FROM {table}
       WHERE id IS NOT NULL AND ingestion_time IS NOT NULL GROUP BY id, ingestion_time, {payload})
 GROUP BY id, ingestion_time HAVING count(*) >= 2"""
@@ -411,9 +411,10 @@ DAILY_INGEST_VOLUME_SQL = _volume_sql("posts", "post_versions") + " UNION ALL "
 
 MOST_VERSIONED_POSTS_SQL = """
 SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY versions DESC, id ASC) AS position, id, versions, distinct_versions,
+  SELECT CAST(row_number() OVER (ORDER BY versions DESC, id ASC) AS INTEGER) AS position, id, versions,
+         distinct_versions,
          first_seen, last_seen
-  FROM (SELECT id, sum(n) AS versions, count(*) AS distinct_versions, min(t0) AS first_seen,
+  FROM (SELECT id, CAST(sum(n) AS BIGINT) AS versions, count(*) AS distinct_versions, min(t0) AS first_seen,
                max(t1) AS last_seen
         FROM (SELECT id, count(*) AS n, min(ingestion_time) AS t0, max(ingestion_time) AS t1
               FROM post_versions WHERE id IS NOT NULL GROUP BY id, userId, title, body, tag)
@@ -455,7 +456,8 @@ LEFT JOIN received r ON r.userId = a.userId LEFT JOIN lonely l ON l.userId = a.u
 
 TOP_COMMENTED_POSTS_SQL = f"""
 SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY total_comments DESC, postId ASC) AS position, postId, total_comments,
+  SELECT CAST(row_number() OVER (ORDER BY total_comments DESC, postId ASC) AS INTEGER) AS position, postId,
+         total_comments,
          EXISTS (SELECT 1 FROM ({CLEAN_POSTS_SQL}) p WHERE p.id = t.postId) AS has_clean_post
   FROM (SELECT postId, count(*) AS total_comments FROM ({CLEAN_COMMENTS_SQL}) GROUP BY postId) t)
 WHERE position <= 10
@@ -464,7 +466,8 @@ WHERE position <= 10
 TOP_ENGAGED_USERS_SQL = f"""
 WITH p AS ({CLEAN_POSTS_SQL}), c AS ({CLEAN_COMMENTS_SQL})
 SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY e.n DESC, e.userId ASC) AS position, e.userId, e.n AS comments_received,
+  SELECT CAST(row_number() OVER (ORDER BY e.n DESC, e.userId ASC) AS INTEGER) AS position, e.userId,
+         e.n AS comments_received,
          (SELECT count(*) FROM p p2 WHERE p2.userId = e.userId) AS posts
   FROM (SELECT p.userId, count(*) AS n FROM c JOIN p ON c.postId = p.id GROUP BY p.userId) e)
 WHERE position <= 10
@@ -472,7 +475,8 @@ WHERE position <= 10
 
 PROLIFIC_COMMENTERS_SQL = f"""
 SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY comments DESC, email ASC) AS position, email, comments, distinct_posts
+  SELECT CAST(row_number() OVER (ORDER BY comments DESC, email ASC) AS INTEGER) AS position, email, comments,
+         distinct_posts
   FROM (SELECT {NORMALIZED_EMAIL_SQL} AS email, count(*) AS comments, count(DISTINCT postId) AS distinct_posts
         FROM ({CLEAN_COMMENTS_SQL}) GROUP BY 1))
 WHERE position <= 100

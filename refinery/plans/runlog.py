@@ -146,7 +146,7 @@ GROUP BY layer, error_class
 """
 
 MISSED_STAGE_DAYS_SQL = f"""
-WITH r AS (SELECT *, CAST(start_time AS DATE) AS day FROM ({RUNS_SQL})),
+WITH r AS (SELECT *, CAST(timezone('UTC', start_time) AS DATE) AS day FROM ({RUNS_SQL})),
      cal AS (SELECT CAST(unnest(generate_series(CAST((SELECT min(day) FROM r) AS TIMESTAMP),
                                               CAST((SELECT max(day) FROM r) AS TIMESTAMP),
                                               INTERVAL 1 DAY)) AS DATE) AS day),
@@ -157,8 +157,8 @@ WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.layer = g.layer AND r.table_name = g.t
 """
 
 AUDIT_DAILY_RECORD_VOLUME_SQL = f"""
-SELECT CAST(start_time AS DATE) AS day, layer, count(*) AS success_runs, count(record_count) AS counted_runs,
-       sum(record_count) AS records
+SELECT CAST(timezone('UTC', start_time) AS DATE) AS day, layer, count(*) AS success_runs,
+       count(record_count) AS counted_runs, CAST(sum(record_count) AS BIGINT) AS records
 FROM ({RUNS_SQL}) WHERE status = 'SUCCESS' GROUP BY 1, 2
 """
 
