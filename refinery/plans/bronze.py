@@ -55,6 +55,20 @@ def source_fields(sources: list[Source], entity: str) -> payloads.SourceFields:
     return payloads.SourceFields(entity, declared)
 
 
+def all_source_fields(sources: list[Source]) -> payloads.SourceFields:
+    """Kept fields of every source, declared or its entity's default: one parser for all responses."""
+    fields = {s.source_id: (payloads.declared_fields(s.declared_schema) if s.declared_schema
+                            else payloads.DEFAULT_FIELDS.get(s.entity, ())) for s in sources}
+    return payloads.SourceFields("", fields)
+
+
+def classified_all(spark: SparkSession, folder: str, sources: list[Source],
+                   responses: DataFrame | None = None) -> DataFrame:
+    """Every distinct landed response classified in one pass, whatever its entity."""
+    responses = landed(spark, folder, sources) if responses is None else responses
+    return payloads.classify(responses, all_source_fields(sources))
+
+
 def source_frame(spark: SparkSession, sources: list[Source]) -> DataFrame:
     schema = "source_id bigint, entity string, source_url string, target_table string"
     return spark.createDataFrame([(s.source_id, s.entity, s.url, s.target_table) for s in sources], schema)
@@ -169,10 +183,8 @@ def bronze_schema_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def response_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct landed response: loaded or failed, its record count and the cause."""
     sources = load_sources(spark, folder)
-    responses = landed(spark, folder, sources)
-    parts = [classified(spark, folder, e, sources, responses) for e in ("posts", "comments")]
-    both = parts[0].unionByName(parts[1])
-    return both.select("response_id", "source_id", "entity", "outcome", "records", "cause")
+    return classified_all(spark, folder, sources).select("response_id", "source_id", "entity", "outcome",
+                                                         "records", "cause")
 
 
 def fetch_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators import marts
-from refinery.operators.joins import lookup_join
+from refinery.operators.joins import hot_keys, lookup_join
 from refinery.operators.quality import clean_rows
 from refinery.plans.entities import COMMENTS, POSTS
 from refinery.plans.silver import CLEAN_COMMENTS_SQL, CLEAN_POSTS_SQL, SilverTables, refine
@@ -100,7 +100,9 @@ def comment_post_join(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("post_id"), "userId", "title", F.col("body").alias("post_body"),
         F.col("ingestion_time").alias("post_ingestion_time"),
         F.col("ingestion_date").alias("post_ingestion_date"), "tag")
-    joined = lookup_join(comments, posts, "postId", "post_id")
+    # Hot posts are found on the raw comment scan, which is cheaper than the clean comments.
+    hot = hot_keys(COMMENTS.bronze(spark, folder), "postId")
+    joined = lookup_join(comments, posts, "postId", "post_id", hot)
     return joined.select(*comments.columns, "post_id", "userId", "title", "post_body",
                          "post_ingestion_time", "post_ingestion_date", "tag")
 

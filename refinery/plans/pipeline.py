@@ -17,6 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,17 +50,21 @@ def run_all(spark: SparkSession, folder: str, ws: Workspace, clock: Callable[[],
     """Bronze for both entities, silver for both, then gold; returns the gold tables."""
     audit = AuditLog(spark, ws.table("audit_log"), clock)
     sources = bronze.load_sources(spark, folder)
-    responses = bronze.landed(spark, folder, sources)
+    # One parse of every landed response, shared by both entities' ingest.
+    classified = bronze.classified_all(spark, folder, sources).persist(StorageLevel.MEMORY_AND_DISK)
     bronzes = {}
-    for entity, landed_table in (("posts", landing.POST_VERSIONS), ("comments", landing.COMMENT_VERSIONS)):
-        history = landing.read_landed(spark, folder, landed_table) if with_history else None
-        table = ws.table(f"bronze_{entity}")
-        if history is not None:
-            bronze.create_bronze_like(spark, history.schema, table)
-        fields = bronze.source_fields(sources, entity)
-        bronze.ingest(spark, bronze.classified(spark, folder, entity, sources, responses), fields, table, audit,
-                      ws.table(f"{entity}_ingested"), clock)
-        bronzes[entity] = BronzeTable(table, history)
+    try:
+        for entity, landed_table in (("posts", landing.POST_VERSIONS), ("comments", landing.COMMENT_VERSIONS)):
+            history = landing.read_landed(spark, folder, landed_table) if with_history else None
+            table = ws.table(f"bronze_{entity}")
+            if history is not None:
+                bronze.create_bronze_like(spark, history.schema, table)
+            fields = bronze.source_fields(sources, entity)
+            bronze.ingest(spark, classified.filter(F.col("entity") == entity), fields, table, audit,
+                          ws.table(f"{entity}_ingested"), clock)
+            bronzes[entity] = BronzeTable(table, history)
+    finally:
+        classified.unpersist()
     silver = {}
     for entity in ("posts", "comments"):
         df = bronzes[entity].read(spark)

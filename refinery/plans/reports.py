@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.columns import all_present, col, first_failing_rule, normalized
 from refinery.operators import marts
-from refinery.operators.joins import lookup_join
+from refinery.operators.joins import hot_keys, lookup_join
 from refinery.operators.quality import CLEAN, DUPLICATES, QUARANTINE, REASON, ROUTE, split_versions
 from refinery.operators.versions import VersionOrder, latest, order_for, rank_versions, route_latest
 from refinery.plans.entities import COMMENTS, ENTITIES, POSTS, Entity
@@ -235,7 +235,8 @@ def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
     ever = POSTS.bronze(spark, folder).filter(F.col("id").isNotNull()).select(F.col("id").alias("_seen")).distinct()
     flagged = (orphans.join(ever, orphans["_orphan"] == ever["_seen"], "left")
                .select("_orphan", F.col("_seen").isNotNull().alias("post_seen")))
-    return lookup_join(comments.select("id", "postId"), flagged, "postId", "_orphan").select(
+    hot = hot_keys(COMMENTS.bronze(spark, folder), "postId")
+    return lookup_join(comments.select("id", "postId"), flagged, "postId", "_orphan", hot).select(
         "id", "postId", "post_seen")
 
 

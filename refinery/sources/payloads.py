@@ -120,7 +120,7 @@ class SourceFields:
 
     @property
     def default(self) -> tuple[Field, ...]:
-        return DEFAULT_FIELDS[self.entity]
+        return DEFAULT_FIELDS.get(self.entity, ())
 
     def all_fields(self) -> list[Field]:
         """Every field any source keeps: defaults first, then declared extras in order."""

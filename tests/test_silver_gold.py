@@ -31,3 +31,19 @@ def test_read_only_marts(spark, folder, name):
 
 def test_gold_marts_written(spark, folder):
     assert_same(gold.gold_marts(spark, folder), duck(folder), gold.GOLD_MARTS_SQL)
+
+
+def test_lookup_join_spreads_a_hot_key(spark):
+    """A key holding most child rows still joins every row exactly once."""
+    from pyspark.sql import functions as F
+
+    from refinery.operators.joins import lookup_join
+
+    child = spark.range(20000).select(F.col("id").alias("cid"),
+                                      F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 50)
+                                      .alias("pid"))
+    parent = spark.range(50).select(F.col("id").alias("pk"), (F.col("id") * 100).alias("v"))
+    joined = lookup_join(child, parent, "pid", "pk")
+    assert joined.count() == child.join(parent, child["pid"] == parent["pk"]).count()
+    assert joined.groupBy("cid").count().filter("count > 1").count() == 0
+    assert joined.filter(F.col("v") != F.col("pid") * 100).count() == 0
