@@ -6,15 +6,17 @@ columns ascending (NULL last), then by ``ingestion_date``; the first is the
 latest version. Ties that survive all of that are fully identical rows, so
 which copy comes first cannot change any result.
 
-Rows whose key columns are all NULL form a single group. In dirty feeds that
-group is the one that grows without bound, so it never goes through a window
-keyed on the NULL key (which would put it in one task):
-
-* ``rank_versions`` ranks it with a range-partitioned sort and per-partition
-  offsets, so the work is spread over many tasks.
-* ``route_latest`` only needs its first row, found with a two-level top-1:
+Rows whose key columns are all NULL form a single group, and in dirty feeds
+that group can grow without bound; any other key may also pile up copies.
+Such heavy groups (the all-NULL key always, plus keys that hold a notable
+share of a sample) never go through a window keyed on them, which would put
+each in one task:
+
+* ``rank_versions`` ranks them with a range-partitioned sort and
+  per-(partition, key) offsets, so the work is spread over many tasks.
+* ``route_latest`` only needs their first rows, found with a two-level top-1:
   rows are spread over salt buckets by a hash of their content and input
-  partition, each bucket keeps its best row, and the best of the buckets wins.
+  partition, each bucket keeps its best row, and the best bucket wins.
 """
 
 from __future__ import annotations
@@ -26,14 +28,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refinery.functions.columns import all_null, col, sortable
+from refinery.functions.columns import col, sortable
 
 TIME = "ingestion_time"
 DATE = "ingestion_date"
 INGESTION_COLUMNS = (TIME, DATE)
 
-# Salt buckets used to split the NULL-key group before its top-1.
-NULL_GROUP_SALTS = 64
+# Heavy key groups: a key holding at least this share of a sample of the rows.
+HEAVY_FRACTION = 0.001
+HEAVY_SAMPLE = 0.02
+# Salt buckets a heavy group is spread over before its top-1.
+HEAVY_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -72,73 +77,115 @@ def order_for(df: DataFrame, keys: Sequence[str], payload: Sequence[str] | None
     return VersionOrder(tuple(keys), tuple(c for c in payload if c not in keys))
 
 
-def rank_versions(df: DataFrame, order: VersionOrder, rank_col: str = "version_rank") -> DataFrame:
+def heavy_groups(df: DataFrame, keys: Sequence[str], fraction: float = HEAVY_FRACTION,
+                 sample: float = HEAVY_SAMPLE, seed: int = 29) -> DataFrame:
+    """Key values holding at least ``fraction`` of a sample of ``df``, plus the all-NULL key.
+
+    At most about ``1 / fraction`` rows (plus one), so the frame can be broadcast.
+    A heavy key missed by the sample is still handled correctly, only by the
+    ordinary window.
+    """
+    s = df.select(*[col(k) for k in keys]).sample(sample, seed)
+    per_key = s.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = per_key.agg(F.sum("_n")).scalar()
+    heavy = per_key.filter(F.col("_n") >= total * F.lit(fraction)).select(*keys)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    null_key = df.sparkSession.range(1).select(*[F.lit(None).cast(types[k]).alias(k) for k in keys])
+    return heavy.unionByName(null_key).distinct()
+
+
+def _split_heavy(df: DataFrame, keys: Sequence[str], heavy: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(light rows, heavy rows): membership by a broadcast of the bounded heavy-key frame."""
+    heavy = heavy_groups(df, keys) if heavy is None else heavy
+    marks = F.broadcast(heavy.select(*[col(k).alias(f"_h{i}") for i, k in enumerate(keys)],
+                                     F.lit(True).alias("_heavy")))
+    cond = None
+    for i, k in enumerate(keys):
+        c = df[k].eqNullSafe(marks[f"_h{i}"])
+        cond = c if cond is None else cond & c
+    marked = df.join(marks, cond, "left").drop(*[f"_h{i}" for i in range(len(keys))])
+    light = marked.filter(F.col("_heavy").isNull()).drop("_heavy")
+    heavy_rows = marked.filter(F.col("_heavy").isNotNull()).drop("_heavy")
+    return light, heavy_rows
+
+
+def _keys_match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[prefix + k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def rank_versions(df: DataFrame, order: VersionOrder, rank_col: str = "version_rank",
+                  heavy: DataFrame | None = None) -> DataFrame:
     """Every row with its 1-based position within its key, newest first, without gaps."""
-    keyed = df.filter(~all_null(order.keys))
+    light, heavy_rows = _split_heavy(df, order.keys, heavy)
     window = Window.partitionBy(*[col(k) for k in order.keys]).orderBy(*order.columns(df))
-    ranked = keyed.withColumn(rank_col, F.row_number().over(window))
-    return ranked.unionByName(_rank_one_group(df.filter(all_null(order.keys)), order, rank_col))
+    ranked = light.withColumn(rank_col, F.row_number().over(window))
+    return ranked.unionByName(_rank_heavy(heavy_rows, order, rank_col))
 
 
-def _rank_one_group(group: DataFrame, order: VersionOrder, rank_col: str) -> DataFrame:
-    """Rank one (possibly huge) group without putting it in one task.
+def _rank_heavy(group: DataFrame, order: VersionOrder, rank_col: str) -> DataFrame:
+    """Rank large groups without putting any of them in one task.
 
-    Range-partition by the version order (plus a content salt so that a pile of
-    identical copies can span partitions), sort within partitions, then add to
-    each row's local position the number of rows in earlier partitions. The
-    per-partition counts hold one row per partition, a bound set by the plan.
-    The indexed rows are checkpointed so both uses see the same assignment.
+    Range-partition by key and version order (plus a content salt so that a
+    pile of identical copies can span partitions), sort within partitions, and
+    add to each row's position within its key in its partition the number of
+    rows of that key in earlier partitions. The per-(partition, key) counts
+    hold at most partitions + keys rows, a bound set by the plan. The indexed
+    rows are checkpointed so that both uses see the same assignment.
     """
-    salt = F.xxhash64(*[col(c) for c in group.columns], F.spark_partition_id())
-    ordering = order.columns(group) + [F.col("_salt").asc()]
+    keys = list(order.keys)
+    cols = group.columns
+    salt = F.xxhash64(*[col(c) for c in cols], F.spark_partition_id())
+    ordering = [col(k).asc() for k in keys] + order.columns(group) + [F.col("_salt").asc()]
     spread = (group.withColumn("_salt", salt)
               .repartitionByRange(*ordering)
               .sortWithinPartitions(*ordering)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    local = spread.select(
-        *[col(c) for c in group.columns],
-        F.shiftright(F.col("_mid"), 33).alias("_part"),
-        (F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).alias("_pos"),
-    ).checkpoint(eager=True)
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part")
-            .select(*[col(c) for c in group.columns],
-                    (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("int").alias(rank_col)))
-
-
-def route_latest(df: DataFrame, order: VersionOrder, flag: str = "_latest") -> DataFrame:
+    local = spread.select(*[col(c) for c in cols], F.shiftright(F.col("_mid"), 33).alias("_part"),
+                          F.col("_mid")).checkpoint(eager=True)
+    stats = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(*[col(k).alias("_o_" + k) for k in keys], "_part", "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    joined = local.join(F.broadcast(offsets), _keys_match(local, offsets, keys, "_o_")
+                        & (local["_part"] == offsets["_part"]))
+    return joined.select(*[local[c] for c in cols],
+                         (F.col("_offset") + local["_mid"] - F.col("_first") + 1).cast("int").alias(rank_col))
+
+
+def route_latest(df: DataFrame, order: VersionOrder, flag: str = "_latest",
+                 heavy: DataFrame | None = None) -> DataFrame:
     """Every row with a boolean ``flag`` that is true for exactly one row per key: the latest.
 
-    Keys with at least one non-NULL column use one window (Spark's window
-    group limit does not apply to a flag, so this is a single shuffle by key).
-    The all-NULL group uses the salted two-level top-1 described above.
+    One window over ``(key, salt)``, where the salt is 0 for ordinary keys and
+    a content hash in ``[0, HEAVY_SALTS)`` for heavy ones, so a heavy key is
+    spread over many tasks. For ordinary keys the window's first row is the
+    answer; for heavy keys the best of their bucket winners (at most
+    ``HEAVY_SALTS`` per key, a bounded broadcast) is. Both uses read the same
+    shuffle output, so the input is scanned once.
     """
-    keyed = df.filter(~all_null(order.keys))
-    window = Window.partitionBy(*[col(k) for k in order.keys]).orderBy(*order.columns(df))
-    keyed = keyed.withColumn(flag, F.row_number().over(window) == 1)
-    return keyed.unionByName(_flag_group_top(df.filter(all_null(order.keys)), order, flag))
-
-
-def _flag_group_top(group: DataFrame, order: VersionOrder, flag: str) -> DataFrame:
-    cols = group.columns
-    salt = F.pmod(F.xxhash64(*[col(c) for c in cols], F.spark_partition_id()), F.lit(NULL_GROUP_SALTS))
-    salted = group.withColumn("_salt", salt)
-    in_bucket = Window.partitionBy("_salt").orderBy(*order.columns(group))
-    bucketed = salted.withColumn("_bucket_rank", F.row_number().over(in_bucket))
-    # At most NULL_GROUP_SALTS bucket winners; the best one is the group's latest version.
-    winners = bucketed.filter(F.col("_bucket_rank") == 1).select(
-        "_salt", order.sort_key(group).alias("_key"))
-    best = winners.agg(F.min(F.struct(F.col("_key"), F.col("_salt"))).alias("_best")).select(
-        F.col("_best._salt").alias("_best_salt"))
-    return (bucketed.join(F.broadcast(best), how="left",
-                          on=F.col("_salt") == F.col("_best_salt"))
-            .withColumn(flag, F.coalesce((F.col("_bucket_rank") == 1) & F.col("_best_salt").isNotNull(),
-                                         F.lit(False)))
-            .select(*[col(c) for c in cols], flag))
+    keys = list(order.keys)
+    cols = df.columns
+    heavy = heavy_groups(df, keys) if heavy is None else heavy
+    marks = F.broadcast(heavy.select(*[col(k).alias(f"_h_{k}") for k in keys], F.lit(True).alias("_heavy")))
+    marked = df.join(marks, _keys_match(df, marks, keys, "_h_"), "left").select(
+        *[df[c] for c in cols], F.coalesce(F.col("_heavy"), F.lit(False)).alias("_heavy"))
+    spread = F.pmod(F.xxhash64(*[col(c) for c in cols], F.spark_partition_id()), F.lit(HEAVY_SALTS))
+    salted = marked.withColumn("_salt", F.when(F.col("_heavy"), spread).otherwise(F.lit(0)))
+    in_bucket = Window.partitionBy(*[col(k) for k in keys], F.col("_salt")).orderBy(*order.columns(df))
+    ranked = salted.withColumn("_bucket_rank", F.row_number().over(in_bucket))
+    winners = ranked.filter(F.col("_heavy") & (F.col("_bucket_rank") == 1)).select(
+        *keys, "_salt", order.sort_key(df).alias("_key"))
+    best = winners.groupBy(*keys).agg(F.min(F.struct(F.col("_key"), F.col("_salt"))).alias("_best")).select(
+        *[col(k).alias("_b_" + k) for k in keys], F.col("_best._salt").alias("_best_salt"))
+    joined = ranked.join(F.broadcast(best), _keys_match(ranked, best, keys, "_b_")
+                         & (ranked["_salt"] == best["_best_salt"]), "left")
+    first = F.col("_bucket_rank") == 1
+    latest_flag = F.when(F.col("_heavy"), first & F.col("_best_salt").isNotNull()).otherwise(first)
+    return joined.select(*[ranked[c] for c in cols], F.coalesce(latest_flag, F.lit(False)).alias(flag))
 
 
 def latest(df: DataFrame, order: VersionOrder) -> DataFrame:
