@@ -119,9 +119,8 @@ def ingest(spark: SparkSession, responses: DataFrame, fields: payloads.SourceFie
         rows = bronze_rows(pending, fields)
         written = tables.append_evolving(rows, table, partition_by=[BRONZE_PARTITION])
         end = clock()
-        tables.append_evolving(pending.select("response_id", "source_id", "outcome"), ledger)
+        n = tables.append_evolving(pending.select("response_id", "source_id", "outcome"), ledger)
         audit.append_frame(response_audit(pending, start, end))
-        n = pending.count()
     finally:
         pending.unpersist()
     return IngestResult(n, written)

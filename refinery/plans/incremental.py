@@ -197,11 +197,11 @@ def gold_deltas(spark: SparkSession, current_posts: DataFrame, current_per_post:
     """
     # Comments per post: each arriving clean comment adds one to its post, each leaving one retracts one.
     cpp_delta = _signed(comment_diff.new, "postId", 1).unionByName(_signed(comment_diff.old, "postId", -1))
-    cpp_delta = cpp_delta.groupBy("_k").agg(F.sum("_d").alias("_d")).filter(F.col("_d") != 0).checkpoint(eager=True)
+    cpp_delta = cpp_delta.groupBy("_k").agg(F.sum("_d").alias("_d")).filter(F.col("_d") != 0)
     # Posts whose engagement contribution may change: their clean row changed or their comment count did.
     touched_posts = (post_diff.old.select(F.col("id").alias("_p"))
                      .unionByName(post_diff.new.select(F.col("id").alias("_p")))
-                     .unionByName(cpp_delta.select(F.col("_k").alias("_p"))).distinct().checkpoint(eager=True))
+                     .unionByName(cpp_delta.select(F.col("_k").alias("_p"))).distinct())
     old_cpp = current_per_post.join(touched_posts, F.col("postId") == F.col("_p"), "left_semi").select(
         F.col("postId").alias("_p"), F.col("total_comments").alias("_old_n"))
     counts = (touched_posts.join(old_cpp, "_p", "left")
@@ -218,9 +218,9 @@ def gold_deltas(spark: SparkSession, current_posts: DataFrame, current_per_post:
         F.col("userId").alias("_k"), F.col("_new_n").cast("bigint").alias("_d"))
     loss = old_owner.join(counts, F.col("id") == F.col("_p")).select(
         F.col("userId").alias("_k"), (-F.col("_old_n")).cast("bigint").alias("_d"))
+    # Frozen now: it reads the current comments-per-post counts, which the caller updates next.
     engagement = gain.unionByName(loss).checkpoint(eager=True)
-    activity = (_signed(post_diff.new, "userId", 1).unionByName(_signed(post_diff.old, "userId", -1))
-                .checkpoint(eager=True))
+    activity = _signed(post_diff.new, "userId", 1).unionByName(_signed(post_diff.old, "userId", -1))
     return MartDeltas(activity, cpp_delta, engagement)
 
 

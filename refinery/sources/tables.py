@@ -109,7 +109,14 @@ def append_evolving(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
-        create_like(spark, df.schema, name, partition_by, fmt)
+        def create(d: DataFrame) -> None:
+            d.write.format(fmt).mode("append").partitionBy(*partition_by).saveAsTable(name)
+
+        schema = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.NullType)
+                                             else f.dataType, True) for f in df.schema.fields])
+        n = counted(align(df, schema.fields), create)
+        _set_order(spark, name, schema.names)
+        return n
     evolve(spark, name, df.schema)
     physical = spark.read.table(name).schema.fields
     aligned = align(df, physical)
