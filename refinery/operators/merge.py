@@ -22,6 +22,13 @@ from refinery.functions.columns import col
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+# Cap on rows per written file, so that a large bucket is still written as several files.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """One writing task per bucket, so a bucket is not scattered over every task's files."""
+    return df.repartition(F.col(BUCKET))
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -34,7 +41,8 @@ def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
 
 def create_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int) -> None:
     """Write ``df`` as a new table partitioned by the hash bucket of ``keys``."""
-    with_bucket(df, keys, buckets).write.format("parquet").mode("overwrite").partitionBy(BUCKET).saveAsTable(table)
+    (_by_bucket(with_bucket(df, keys, buckets)).write.format("parquet").mode("overwrite")
+     .option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(BUCKET).saveAsTable(table))
 
 
 def touched_buckets(changes: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
@@ -50,12 +58,12 @@ def read_buckets(spark: SparkSession, table: str, buckets: list[int]) -> DataFra
 def rewrite_buckets(spark: SparkSession, table: str, fresh: DataFrame, buckets: list[int]) -> None:
     """Replace the partitions ``buckets`` of ``table`` with ``fresh`` (which carries ``_bucket``)."""
     columns = spark.read.table(table).columns
-    staged = fresh.select(*columns).checkpoint(eager=True)
+    staged = _by_bucket(fresh.select(*columns)).checkpoint(eager=True)
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        staged.write.insertInto(table, overwrite=True)
+        staged.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
     present = {r[0] for r in staged.select(BUCKET).distinct().collect()}

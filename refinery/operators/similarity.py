@@ -6,8 +6,9 @@ texts with identical shingle sets are first collapsed into one set (their
 pairs are exact copies, similarity 1); banded LSH then runs on the distinct
 sets only, and the exact Jaccard similarity of each candidate is computed from
 the shingle arrays themselves. A pair at similarity s becomes a candidate with
-probability ``1 - (1 - s**rows)**bands``; with 20 bands of 5 rows that is
-above 99.9% at s = 0.8 and under 5% at s = 0.3.
+probability ``1 - (1 - s**rows)**bands``; with 10 bands of 4 rows that is
+99.5% at s = 0.8 and under 8% at s = 0.3. Each shingle is hashed once; the
+MinHash functions are then cheap re-hashes of that 64-bit value.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BANDS = 20
-ROWS_PER_BAND = 5
+BANDS = 10
+ROWS_PER_BAND = 4
 
 
 def shingles(text: Column, width: int = 3) -> Column:
@@ -34,8 +35,9 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def _signature(sh: Column, hashes: int) -> Column:
+    base = F.transform(sh, lambda s: F.xxhash64(s))
     seeds = F.sequence(F.lit(1), F.lit(hashes))
-    return F.transform(seeds, lambda seed: F.array_min(F.transform(sh, lambda s: F.xxhash64(seed, s))))
+    return F.transform(seeds, lambda seed: F.array_min(F.transform(base, lambda h: F.xxhash64(seed, h))))
 
 
 def similar_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float,

@@ -103,11 +103,12 @@ class IngestResult:
 
 
 def ingest(spark: SparkSession, responses: DataFrame, fields: payloads.SourceFields, table: str,
-           audit: AuditLog, ledger: str, clock: Callable[[], datetime] = utc_now) -> IngestResult:
+           audit: AuditLog | None, ledger: str, clock: Callable[[], datetime] = utc_now) -> IngestResult:
     """Append the records of not-yet-ingested ``responses`` (already classified) to ``table``.
 
-    Writes the bronze rows first, then the ledger and one audit row per
-    response, so a response is only marked done once its rows are stored.
+    Writes the bronze rows first, then the ledger and (when ``audit`` is
+    given) one audit row per response, so a response is only marked done once
+    its rows are stored.
     """
     start = clock()
     pending = responses
@@ -120,7 +121,8 @@ def ingest(spark: SparkSession, responses: DataFrame, fields: payloads.SourceFie
         written = tables.append_evolving(rows, table, partition_by=[BRONZE_PARTITION])
         end = clock()
         n = tables.append_evolving(pending.select("response_id", "source_id", "outcome"), ledger)
-        audit.append_frame(response_audit(pending, start, end))
+        if audit is not None:
+            audit.append_frame(response_audit(pending, start, end))
     finally:
         pending.unpersist()
     return IngestResult(n, written)

@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +51,15 @@ class CleanState:
 def build_state(bronze: DataFrame, state: CleanState) -> None:
     """Full silver split of ``bronze`` into the two state tables."""
     e = state.entity
-    routed = split_versions(bronze, e.keys, e.payload)
+    routed = split_versions(bronze, e.keys, e.payload).persist(StorageLevel.MEMORY_AND_DISK)
     cols = bronze.columns
-    merge.create_bucketed(routed.filter(F.col(ROUTE) == CLEAN).select(*cols), state.clean, e.keys, state.buckets)
-    merge.create_bucketed(routed.filter((F.col(ROUTE) == QUARANTINE) & F.col("id").isNotNull()).select(*cols),
-                          state.invalid, e.keys, state.buckets)
+    try:
+        merge.create_bucketed(routed.filter(F.col(ROUTE) == CLEAN).select(*cols), state.clean, e.keys,
+                              state.buckets)
+        merge.create_bucketed(routed.filter((F.col(ROUTE) == QUARANTINE) & F.col("id").isNotNull())
+                              .select(*cols), state.invalid, e.keys, state.buckets)
+    finally:
+        routed.unpersist()
 
 
 @dataclass(frozen=True)
@@ -73,11 +78,16 @@ class PlannedUpsert:
     buckets: list[int]
     newest: DataFrame
     diff: CleanDiff
+    candidates: DataFrame
 
     def invalid(self) -> DataFrame:
         """Latest versions of touched ids that are invalid after the merge."""
         return self.newest.filter(~all_present(list(self.state.entity.payload))).drop(merge.BUCKET)
 
+    def superseded(self) -> DataFrame:
+        """Rows of the change set and of the stored latest versions that are no longer the latest."""
+        return self.candidates.exceptAll(self.newest.drop(merge.BUCKET).select(*self.candidates.columns))
+
 
 def plan_upsert(spark: SparkSession, state: CleanState, changes: DataFrame) -> PlannedUpsert:
     """Compute the merge of ``changes`` into the state, materialised, without touching the tables."""
@@ -94,7 +104,7 @@ def plan_upsert(spark: SparkSession, state: CleanState, changes: DataFrame) -> P
     ids = keyed.select("id").distinct()
     old = stored_clean.join(ids, "id", "left_semi").checkpoint(eager=True)
     new = newest.filter(valid).drop(merge.BUCKET).join(ids, "id", "left_semi")
-    return PlannedUpsert(state, buckets, newest, CleanDiff(old, new))
+    return PlannedUpsert(state, buckets, newest, CleanDiff(old, new), candidates)
 
 
 def apply_upsert(spark: SparkSession, planned: PlannedUpsert) -> None:

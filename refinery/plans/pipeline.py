@@ -111,7 +111,8 @@ def config_refresh(spark: SparkSession, folder: str, ws: Workspace,
         mine = payloads.classify(responses.filter(F.col("source_id") == s.source_id), fields)
         prefix = f"{s.target_table}_{s.source_id}"
         table = ws.table(f"bronze_{prefix}")
-        bronze.ingest(spark, mine, fields, table, audit, ws.table(f"{prefix}_ingested"), clock)
+        with audit.stage("bronze", s.target_table) as run:
+            run.count = bronze.ingest(spark, mine, fields, table, None, ws.table(f"{prefix}_ingested"), clock).rows
         df = spark.read.table(table).select(*kept, *INGESTION_COLUMNS) if spark.catalog.tableExists(table) else None
         if df is None:
             results.append((s.source_id, s.target_table, 0, 0, 0, 0))
