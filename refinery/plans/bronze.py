@@ -269,7 +269,7 @@ def spark_type(variant_schema) -> F.Column:
     return F.regexp_replace(s, r", ", ",")
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the landed tables, used by the tests.
 def _kept_check_sql(fields: list[tuple[str, str]]) -> str:
     """All kept fields of record ``x`` hold the right JSON kind, are null or are missing."""
     kinds = {"int": "('BIGINT', 'UBIGINT')", "str": "('VARCHAR')"}

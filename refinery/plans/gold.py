@@ -113,7 +113,7 @@ def marts_from_bronze(posts: DataFrame, comments: DataFrame, post_payload: list[
     return marts.gold_marts(clean_rows(posts, ("id",), post_payload), clean_rows(comments, ("id",), comment_payload))
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the landed tables, used by the tests.
 
 USER_ACTIVITY_SQL = f"""
 SELECT userId, count(*) AS total_posts FROM ({CLEAN_POSTS_SQL}) GROUP BY userId

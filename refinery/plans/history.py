@@ -77,7 +77,7 @@ def daily_churn(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the landed tables, used by the tests.
 def _polls_sql(table: str, payload: list[str]) -> str:
     order = ", ".join(f"{c} ASC NULLS LAST" for c in payload)
     lags = ", ".join(f"lag({c}) OVER (PARTITION BY id ORDER BY ingestion_time) AS prev_{c}" for c in payload)

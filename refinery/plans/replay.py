@@ -96,7 +96,7 @@ def daily_backfill_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_silver_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Final sizes of the silver post tables after one run per day, with the reference write modes."""
+    """Final sizes of the silver post tables after one run per day, with the silver write modes (clean overwritten, rejects appended)."""
     bronze = POSTS.bronze(spark, folder)
     iv = intervals(bronze, POSTS)
     first, last = _calendar_bounds(iv)
@@ -115,7 +115,7 @@ def repeated_silver_runs(spark: SparkSession, folder: str) -> DataFrame:
     return sizes[0].unionByName(sizes[1]).unionByName(sizes[2])
 
 
-# Reference SQL (DuckDB dialect): the literal schedule, one split per calendar day.
+# Expected-result SQL (DuckDB dialect): the literal schedule, one split per calendar day.
 DAILY_SPLITS_SQL = """
 WITH bounds AS (SELECT min(ingestion_date) AS lo, max(ingestion_date) AS hi FROM post_versions),
      days AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY))

@@ -296,7 +296,7 @@ def content_duplicate_comments(spark: SparkSession, folder: str) -> DataFrame:
     return groups.filter(F.col("copies") >= 2).select("first_id", "postId", "ids", "copies")
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the landed tables, used by the tests.
 
 POST_COLUMNS_SQL = "id, userId, title, body, ingestion_time, ingestion_date, tag"
 COMMENT_COLUMNS_SQL = "id, postId, name, email, body, ingestion_time, ingestion_date"

@@ -113,7 +113,7 @@ def stage_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
         "layer", "runs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the landed tables, used by the tests.
 RUNS_SQL = r"""
 SELECT audit_id, any_value(layer) AS layer,
        lower(regexp_replace(any_value(table_name), '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g')) AS table_name,
@@ -147,12 +147,13 @@ GROUP BY layer, error_class
 
 MISSED_STAGE_DAYS_SQL = f"""
 WITH r AS (SELECT *, CAST(timezone('UTC', start_time) AS DATE) AS day FROM ({RUNS_SQL})),
-     cal AS (SELECT CAST(unnest(generate_series(CAST((SELECT min(day) FROM r) AS TIMESTAMP),
-                                              CAST((SELECT max(day) FROM r) AS TIMESTAMP),
-                                              INTERVAL 1 DAY)) AS DATE) AS day),
-     g AS (SELECT DISTINCT layer, table_name FROM r)
-SELECT g.layer, g.table_name, cal.day FROM g, cal
-WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.layer = g.layer AND r.table_name = g.table_name
+     g AS (SELECT DISTINCT layer, table_name FROM r),
+     cal AS (SELECT layer, table_name,
+                    CAST(unnest(generate_series(CAST((SELECT min(day) FROM r) AS TIMESTAMP),
+                                                CAST((SELECT max(day) FROM r) AS TIMESTAMP),
+                                                INTERVAL 1 DAY)) AS DATE) AS day FROM g)
+SELECT cal.layer, cal.table_name, cal.day FROM cal
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.layer = cal.layer AND r.table_name = cal.table_name
                   AND r.day = cal.day AND r.status = 'SUCCESS')
 """
 

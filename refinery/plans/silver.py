@@ -109,7 +109,7 @@ def routed(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     return split_versions(entity.bronze(spark, folder), entity.keys, entity.payload)
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+# Expected-result SQL (DuckDB dialect) over the landed tables, used by the tests.
 # Version order: newest ingestion_time first, then the payload columns, then the date.
 RANKED_POSTS_SQL = """
 SELECT *, row_number() OVER (

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same, normalized_rows, spark_rows
 from conftest import duck
-from reference_parse import bronze_rows, outcomes
+from plain_parse import bronze_rows, outcomes
 from refinery.plans import bronze
 
 
@@ -84,7 +84,7 @@ def _kind(values):
 
 
 def test_infer_feed_schema(spark, folder):
-    from reference_parse import load, parse_body, utc
+    from plain_parse import load, parse_body, utc
 
     responses, sources = load(folder)
     seen = {}

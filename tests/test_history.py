@@ -1,4 +1,4 @@
-"""Change-history queries against their reference SQL."""
+"""Change-history queries against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_history_matches_reference(spark, folder, name):
+def test_history_matches_expected_sql(spark, folder, name):
     assert_same(getattr(history, name)(spark, folder), duck(folder), getattr(history, name.upper() + "_SQL"))
 
 

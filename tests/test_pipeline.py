@@ -6,8 +6,8 @@ import duckdb
 import pytest
 
 from compare import normalized_rows, spark_rows
-from reference_parse import bronze_rows, outcomes
-from reference_silver import marts, split
+from plain_parse import bronze_rows, outcomes
+from plain_silver import marts, split
 from refinery.plans import pipeline
 
 POST_COLUMNS = ["id", "userId", "title", "body", "tag", "ingestion_time", "ingestion_date"]
@@ -24,7 +24,7 @@ def _landed(folder, table, columns):
     con.execute("SET TimeZone = 'UTC'")
     have = [c for c in columns if c not in ("meta", "labels")]
     rows = con.execute(f"SELECT {', '.join(have)} FROM read_parquet('{folder}/{table}.parquet')").fetchall()
-    from reference_parse import utc
+    from plain_parse import utc
 
     out = []
     for r in rows:
@@ -61,7 +61,7 @@ def test_stage_audit_records(spark, folder):
 
 
 def test_config_driven_refresh(spark, folder):
-    from reference_parse import kept_fields, load
+    from plain_parse import kept_fields, load
 
     _, sources = load(folder)
     con = duckdb.connect()

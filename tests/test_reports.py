@@ -1,4 +1,4 @@
-"""Silver and bronze reports against their reference SQL on the landed tables."""
+"""Silver and bronze reports against their expected-result SQL on the landed tables."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference(spark, folder, name):
+def test_report_matches_expected_sql(spark, folder, name):
     assert_same(getattr(reports, name)(spark, folder), duck(folder), getattr(reports, name.upper() + "_SQL"))
 
 

@@ -1,4 +1,4 @@
-"""Run-log reports against their reference SQL, and the percentile sketch against exact ranks."""
+"""Run-log reports against their expected-result SQL, and the percentile sketch against exact ranks."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_runlog_report_matches_reference(spark, folder, name):
+def test_runlog_report_matches_expected_sql(spark, folder, name):
     assert_same(getattr(runlog, name)(spark, folder), duck(folder), getattr(runlog, name.upper() + "_SQL"))
 
 

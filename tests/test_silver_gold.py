@@ -1,4 +1,4 @@
-"""Silver split and gold marts against their reference SQL on the landed tables."""
+"""Silver split and gold marts against their expected-result SQL on the landed tables."""
 
 from __future__ import annotations
 

@@ -20,7 +20,7 @@ def _made_up_history(spark):
     return big.repartition(6)
 
 
-def _reference_rank(df, order):
+def _window_rank(df, order):
     w = Window.partitionBy("id").orderBy(*order.columns(df))
     return df.withColumn("version_rank", F.row_number().over(w))
 
@@ -39,14 +39,14 @@ def test_rank_matches_a_plain_window(spark):
     df = _made_up_history(spark)
     order = order_for(df, ["id"], ["id", "title"])
     got = rank_versions(df, order)
-    assert _rows(got) == _rows(_reference_rank(df, order))
+    assert _rows(got) == _rows(_window_rank(df, order))
 
 
 def test_latest_flag_matches_a_plain_window(spark):
     df = _made_up_history(spark)
     order = order_for(df, ["id"], ["id", "title"])
     got = route_latest(df, order).filter("_latest").drop("_latest")
-    want = _reference_rank(df, order).filter("version_rank = 1").drop("version_rank")
+    want = _window_rank(df, order).filter("version_rank = 1").drop("version_rank")
     assert _rows(got) == _rows(want)
     counts = route_latest(df, order).groupBy("id").agg(F.sum(F.col("_latest").cast("int")).alias("n"))
     assert counts.filter("n != 1").count() == 0
