@@ -156,6 +156,40 @@ def _rank_heavy(group: DataFrame, order: VersionOrder, rank_col: str) -> DataFra
                          (F.col("_offset") + local["_mid"] - F.col("_first") + 1).cast("int").alias(rank_col))
 
 
+def min_above(df: DataFrame, order: VersionOrder, value: str, out: str,
+              heavy: DataFrame | None = None) -> DataFrame:
+    """Every row with the minimum of ``value`` over the rows that rank above it in its key.
+
+    NULL for a key's first row. Light keys use one running window; heavy keys
+    are range-partitioned by key and version order, take a running minimum
+    within each (partition, key) and combine it with the minimum of the same
+    key in earlier partitions (a frame of at most partitions + keys rows).
+    """
+    keys = list(order.keys)
+    light, heavy_rows = _split_heavy(df, keys, heavy)
+    above = Window.partitionBy(*[col(k) for k in keys]).orderBy(*order.columns(df)).rowsBetween(
+        Window.unboundedPreceding, -1)
+    light = light.withColumn(out, F.min(col(value)).over(above))
+    cols = heavy_rows.columns
+    salt = F.xxhash64(*[col(c) for c in cols], F.spark_partition_id())
+    ordering = [col(k).asc() for k in keys] + order.columns(heavy_rows) + [F.col("_salt").asc()]
+    local = (heavy_rows.withColumn("_salt", salt).repartitionByRange(*ordering).sortWithinPartitions(*ordering)
+             .withColumn("_mid", F.monotonically_increasing_id())
+             .select(*[col(c) for c in cols], F.shiftright(F.col("_mid"), 33).alias("_part"), F.col("_mid"))
+             .checkpoint(eager=True))
+    in_part = Window.partitionBy("_part", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    local = local.withColumn("_local_min", F.min(col(value)).over(in_part))
+    stats = local.groupBy("_part", *keys).agg(F.min(col(value)).alias("_part_min"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = stats.select(*[col(k).alias("_p_" + k) for k in keys], F.col("_part").alias("_p_part"),
+                          F.min("_part_min").over(earlier).alias("_earlier_min"))
+    joined = local.join(F.broadcast(prefix), _keys_match(local, prefix, keys, "_p_")
+                        & (local["_part"] == prefix["_p_part"]), "left")
+    heavy_out = joined.select(*[local[c] for c in cols],
+                              F.least(F.col("_local_min"), F.col("_earlier_min")).alias(out))
+    return light.unionByName(heavy_out)
+
+
 def route_latest(df: DataFrame, order: VersionOrder, flag: str = "_latest",
                  heavy: DataFrame | None = None) -> DataFrame:
     """Every row with a boolean ``flag`` that is true for exactly one row per key: the latest.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.columns import all_present
-from refinery.operators.versions import order_for
+from refinery.operators.versions import min_above, order_for
 from refinery.plans.entities import POSTS, Entity
 from refinery.sources import tables
 from refinery.sources.workspace import new_workspace
@@ -31,9 +31,8 @@ def intervals(bronze: DataFrame, entity: Entity) -> DataFrame:
     """Rows with a date, with ``valid`` and ``better_from`` (NULL when no better version ever lands)."""
     df = bronze.filter(F.col("ingestion_date").isNotNull())
     order = order_for(df, entity.keys, entity.payload)
-    w = Window.partitionBy(*entity.keys).orderBy(*order.columns(df)).rowsBetween(Window.unboundedPreceding, -1)
-    return df.select("*", F.min("ingestion_date").over(w).alias("better_from"),
-                     all_present(list(entity.payload)).alias("valid"))
+    flagged = min_above(df, order, "ingestion_date", "better_from")
+    return flagged.withColumn("valid", all_present(list(entity.payload)))
 
 
 def _calendar_bounds(df: DataFrame):

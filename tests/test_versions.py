@@ -50,3 +50,18 @@ def test_latest_flag_matches_a_plain_window(spark):
     assert _rows(got) == _rows(want)
     counts = route_latest(df, order).groupBy("id").agg(F.sum(F.col("_latest").cast("int")).alias("n"))
     assert counts.filter("n != 1").count() == 0
+
+
+def test_min_above_matches_a_plain_window(spark):
+    from refinery.operators.versions import min_above
+
+    df = _made_up_history(spark)
+    order = order_for(df, ["id"], ["id", "title"])
+    w = Window.partitionBy("id").orderBy(*order.columns(df)).rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("m", F.min("ingestion_date").over(w))
+    got = min_above(df, order, "ingestion_date", "m")
+    # Rows tied in every ordered column may swap places; compare per key and version the multiset of results.
+    def key(frame):
+        return sorted(((r["id"], r["title"], str(r["ingestion_time"]), str(r["m"])) for r in frame.collect()),
+                      key=repr)
+    assert key(got) == key(want)
