@@ -24,8 +24,11 @@ def shingles(text: Column, width: int = 3) -> Column:
     """Distinct runs of ``width`` consecutive lower-cased words; a shorter text is one shingle of all its words."""
     words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
     n = F.size(words)
-    grams = F.transform(F.sequence(F.lit(0), n - width),
-                        lambda i: F.array_join(F.slice(words, i + 1, width), " "))
+    m = F.greatest(n - width + 1, F.lit(1))
+    # Zip the word array with its shifted copies: element i becomes words i .. i+width-1.
+    grams = F.slice(words, 1, m)
+    for k in range(2, width + 1):
+        grams = F.zip_with(grams, F.slice(words, k, m), lambda g, w: F.concat(g, F.lit(" "), w))
     return F.array_distinct(F.when(n >= width, grams).otherwise(F.array(F.array_join(words, " "))))
 
 
@@ -47,7 +50,9 @@ def similar_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float,
     Returns ``id_a, id_b, similarity`` with the exact similarity.
     """
     items = docs.select(F.col(id_col).alias("_id"), F.array_sort(shingles(F.col(text_col))).alias("_sh"))
+    # Shingled once and checkpointed: every later step reads these rows several times.
     items = items.withColumn("_set", F.struct(F.xxhash64("_sh").alias("h1"), F.hash("_sh").alias("h2")))
+    items = items.checkpoint(eager=True)
     sets = items.groupBy("_set").agg(F.first("_sh").alias("_sh"))
     sig = sets.select("_set", "_sh", _signature(F.col("_sh"), bands * rows).alias("_sig"))
     banded = sig.select("_set", F.posexplode(F.transform(
