@@ -96,6 +96,17 @@ def bronze_rows(classified_responses: DataFrame, fields: payloads.SourceFields)
                        utc_date(F.col("requested_at")).alias("ingestion_date"))
 
 
+class NoRecords(ValueError):
+    """No landed response of the batch yielded a record."""
+
+
+def require_records(classified_responses: DataFrame) -> None:
+    """Fail before any write when no response of the batch was accepted with at least one record."""
+    accepted = classified_responses.filter((F.col("outcome") == payloads.LOADED) & (F.col("records") > 0))
+    if accepted.isEmpty():
+        raise NoRecords("No data fetched: no response of the batch yielded a record")
+
+
 @dataclass(frozen=True)
 class IngestResult:
     responses: int
@@ -103,12 +114,14 @@ class IngestResult:
 
 
 def ingest(spark: SparkSession, responses: DataFrame, fields: payloads.SourceFields, table: str,
-           audit: AuditLog | None, ledger: str, clock: Callable[[], datetime] = utc_now) -> IngestResult:
+           audit: AuditLog | None, ledger: str, clock: Callable[[], datetime] = utc_now,
+           strict: bool = False) -> IngestResult:
     """Append the records of not-yet-ingested ``responses`` (already classified) to ``table``.
 
     Writes the bronze rows first, then the ledger and (when ``audit`` is
     given) one audit row per response, so a response is only marked done once
-    its rows are stored.
+    its rows are stored. With ``strict``, a batch in which no response yields
+    a record fails before anything is written.
     """
     start = clock()
     pending = responses
@@ -117,6 +130,8 @@ def ingest(spark: SparkSession, responses: DataFrame, fields: payloads.SourceFie
         pending = pending.join(done, "response_id", "left_anti")
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if strict:
+            require_records(pending)
         rows = bronze_rows(pending, fields)
         written = tables.append_evolving(rows, table, partition_by=[BRONZE_PARTITION])
         end = clock()

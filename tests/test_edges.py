@@ -147,3 +147,20 @@ def test_declared_schema_rejects_a_mistyped_field(spark):
     got = {r["response_id"]: r["cause"] for r in payloads.classify(df, fields).collect()}
     assert got == {1: "type mismatch", 2: None}
 
+
+
+def test_strict_ingest_fails_before_writing(spark):
+    from refinery.plans import bronze
+
+    # Made-up landed responses: one empty array and one timeout, nothing to load.
+    responses = spark.createDataFrame(
+        [(1, 1, "http://feed.invalid/p?page=0", T1, 1, 200, "[]", None, "posts", "posts"),
+         (2, 1, "http://feed.invalid/p?page=1", T1, 1, None, None, "timeout", "posts", "posts")],
+        "response_id bigint, source_id bigint, url string, requested_at timestamp, attempt int, status int, "
+        "body string, error string, entity string, target_table string")
+    fields = payloads.SourceFields("posts", {})
+    ws = new_workspace(spark, "strict")
+    with pytest.raises(bronze.NoRecords):
+        bronze.ingest(spark, payloads.classify(responses, fields), fields, ws.table("bronze"), None,
+                      ws.table("ledger"), strict=True)
+    assert not spark.catalog.tableExists(ws.table("bronze"))
