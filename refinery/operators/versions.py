@@ -197,9 +197,10 @@ def route_latest(df: DataFrame, order: VersionOrder, flag: str = "_latest",
     One window over ``(key, salt)``, where the salt is 0 for ordinary keys and
     a content hash in ``[0, HEAVY_SALTS)`` for heavy ones, so a heavy key is
     spread over many tasks. For ordinary keys the window's first row is the
-    answer; for heavy keys the best of their bucket winners (at most
-    ``HEAVY_SALTS`` per key, a bounded broadcast) is. Both uses read the same
-    shuffle output, so the input is scanned once.
+    answer; for a heavy key it is the first row of the bucket that holds the
+    key's best row, found by a minimum aggregate that Spark combines map-side
+    (one small row per heavy key and task, then a bounded broadcast). The
+    input rows are shuffled once.
     """
     keys = list(order.keys)
     cols = df.columns
@@ -211,10 +212,10 @@ def route_latest(df: DataFrame, order: VersionOrder, flag: str = "_latest",
     salted = marked.withColumn("_salt", F.when(F.col("_heavy"), spread).otherwise(F.lit(0)))
     in_bucket = Window.partitionBy(*[col(k) for k in keys], F.col("_salt")).orderBy(*order.columns(df))
     ranked = salted.withColumn("_bucket_rank", F.row_number().over(in_bucket))
-    winners = ranked.filter(F.col("_heavy") & (F.col("_bucket_rank") == 1)).select(
-        *keys, "_salt", order.sort_key(df).alias("_key"))
-    best = winners.groupBy(*keys).agg(F.min(F.struct(F.col("_key"), F.col("_salt"))).alias("_best")).select(
-        *[col(k).alias("_b_" + k) for k in keys], F.col("_best._salt").alias("_best_salt"))
+    # The best row of each heavy key, by a map-side-combined minimum: its bucket's first row is the latest.
+    best = (salted.filter(F.col("_heavy"))
+            .groupBy(*keys).agg(F.min(F.struct(order.sort_key(df).alias("_key"), F.col("_salt"))).alias("_best"))
+            .select(*[col(k).alias("_b_" + k) for k in keys], F.col("_best._salt").alias("_best_salt")))
     joined = ranked.join(F.broadcast(best), _keys_match(ranked, best, keys, "_b_")
                          & (ranked["_salt"] == best["_best_salt"]), "left")
     first = F.col("_bucket_rank") == 1
