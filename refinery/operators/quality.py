@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refinery.functions.columns import all_present, col, first_failing_rule, null_reasons
+from refinery.functions.columns import all_present, col, null_reasons
 from refinery.operators.versions import INGESTION_COLUMNS, VersionOrder, order_for, route_latest
 
 CLEAN = "clean"
@@ -44,11 +44,6 @@ def quarantine_rows(df: DataFrame, required: Sequence[str] | None = None) -> Dat
     return df.filter(~all_present(required)).withColumn(REASON, null_reasons(required))
 
 
-def with_first_reason(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
-    """Attach the label of the first failing rule (NULL when all pass)."""
-    return df.withColumn(REASON, first_failing_rule(rules))
-
-
 def split_versions(df: DataFrame, keys: Sequence[str] = ("id",),
                    payload: Sequence[str] | None = None,
                    required: Sequence[str] | None = None,
@@ -88,13 +83,3 @@ def clean_rows(df: DataFrame, keys: Sequence[str] = ("id",),
     if not set(keys) <= set(required):
         return split_versions(df, keys, payload, required).filter(F.col(ROUTE) == CLEAN).drop(ROUTE, REASON)
     return latest_with_keys_present(df, order).filter(all_present(required))
-
-
-def route_counts(routed: DataFrame) -> DataFrame:
-    """One row with the number of rows per route."""
-    return routed.agg(
-        F.count(F.lit(1)).alias("bronze_rows"),
-        F.count(F.when(F.col(ROUTE) == CLEAN, 1)).alias("clean_rows"),
-        F.count(F.when(F.col(ROUTE) == QUARANTINE, 1)).alias("quarantine_rows"),
-        F.count(F.when(F.col(ROUTE) == DUPLICATES, 1)).alias("duplicate_rows"),
-    )

@@ -26,7 +26,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from refinery.functions.columns import col, sortable
 
@@ -244,8 +243,3 @@ def latest_with_keys_present(df: DataFrame, order: VersionOrder) -> DataFrame:
         present = present.filter(col(k).isNotNull())
     window = Window.partitionBy(*[col(k) for k in order.keys]).orderBy(*order.columns(df))
     return present.withColumn("_rn", F.row_number().over(window)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def struct_type_of(df: DataFrame, names: Sequence[str]) -> T.StructType:
-    by = {f.name: f for f in df.schema.fields}
-    return T.StructType([by[n] for n in names])

@@ -156,10 +156,6 @@ class GoldState:
         return cls(ws.table("user_activity"), ws.table("comments_per_post"), ws.table("user_engagement"), buckets)
 
 
-MART_KEYS = {"user_activity": ("userId", "total_posts"), "comments_per_post": ("postId", "total_comments"),
-             "user_engagement": ("userId", "comments_received")}
-
-
 def build_gold(clean_posts: DataFrame, clean_comments: DataFrame, gold: GoldState) -> None:
     per_post = marts.comments_per_post(clean_comments)
     merge.create_bucketed(marts.user_activity(clean_posts), gold.user_activity, ["userId"], gold.buckets)

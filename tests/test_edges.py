@@ -164,3 +164,14 @@ def test_strict_ingest_fails_before_writing(spark):
         bronze.ingest(spark, payloads.classify(responses, fields), fields, ws.table("bronze"), None,
                       ws.table("ledger"), strict=True)
     assert not spark.catalog.tableExists(ws.table("bronze"))
+
+
+def test_valid_and_quarantine_rows_are_complements(spark):
+    from refinery.operators.quality import quarantine_rows, valid_rows
+
+    # Made-up rows: empty strings, NaN and arrays holding NULL are present; only SQL NULL fails.
+    df = spark.createDataFrame([(1, "", float("nan"), ["a", None]), (2, None, 1.0, ["b"]), (3, "x", None, None)],
+                               "id bigint, s string, d double, a array<string>")
+    good = {r["id"] for r in valid_rows(df).collect()}
+    bad = {r["id"]: r["error_reason"] for r in quarantine_rows(df).collect()}
+    assert good == {1} and bad == {2: "s is NULL", 3: "d is NULL; a is NULL"}
