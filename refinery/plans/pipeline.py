@@ -46,8 +46,14 @@ class BronzeTable:
 
 
 def run_all(spark: SparkSession, folder: str, ws: Workspace, clock: Callable[[], datetime] = utc_now,
-            with_history: bool = True) -> GoldTables:
-    """Bronze for both entities, silver for both, then gold; returns the gold tables."""
+            with_history: bool = True, run_at: datetime | None = None) -> GoldTables:
+    """Bronze for both entities, silver for both, then gold; returns the gold tables.
+
+    ``run_at`` (a UTC time) replaces the clock: every audit row of the run then
+    carries that one time, which makes reruns reproducible.
+    """
+    if run_at is not None:
+        clock = fixed_clock(run_at)
     audit = AuditLog(spark, ws.table("audit_log"), clock)
     sources = bronze.load_sources(spark, folder)
     # One parse of every landed response, shared by both entities' ingest.
@@ -76,6 +82,13 @@ def run_all(spark: SparkSession, folder: str, ws: Workspace, clock: Callable[[],
     return gold
 
 
+def fixed_clock(at: datetime) -> Callable[[], datetime]:
+    """A clock that always reads ``at``."""
+    def clock() -> datetime:
+        return at
+    return clock
+
+
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all landed responses, re-split silver, republish gold; returns the marts long."""
     ws = new_workspace(spark, "refresh")

@@ -96,3 +96,16 @@ def test_config_driven_refresh(spark, folder):
         want.append((sid, target, len(rows), len(s["clean"]), len(s["quarantine"]), len(s["duplicates"])))
     assert spark_rows(pipeline.config_driven_refresh(spark, folder)) == normalized_rows(want)
     assert spark_rows(pipeline.source_routing(spark, folder)) == normalized_rows(want)
+
+
+def test_injected_run_time_is_shared(spark, sf001):
+    import datetime as dt
+
+    from refinery.sources.workspace import new_workspace
+
+    at = dt.datetime(2026, 7, 1, 12, 0, tzinfo=dt.timezone.utc)
+    ws = new_workspace(spark, "fixed_run")
+    pipeline.run_all(spark, sf001, ws, run_at=at)
+    rows = spark.read.table(ws.table("audit_log")).collect()
+    times = {r["start_time"] for r in rows} | {r["end_time"] for r in rows}
+    assert len(times) == 1 and len(rows) > 3
