@@ -7,11 +7,13 @@ broadcast where it is joined. Landed responses are deduplicated by
 and the accepted ones are exploded into records that are appended to a
 bronze table partitioned by ``ingestion_date``, growing its schema when a
 kept field is new. Every response gets one audit row, and a ledger of
-ingested response ids makes a rerun skip what an earlier run already loaded.
+ingested response ids (with a started/done protocol) makes a rerun load every
+response exactly once, even after an interrupted run.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -118,24 +120,36 @@ def ingest(spark: SparkSession, responses: DataFrame, fields: payloads.SourceFie
            strict: bool = False) -> IngestResult:
     """Append the records of not-yet-ingested ``responses`` (already classified) to ``table``.
 
-    Writes the bronze rows first, then the ledger and (when ``audit`` is
-    given) one audit row per response, so a response is only marked done once
-    its rows are stored. With ``strict``, a batch in which no response yields
-    a record fails before anything is written.
+    The ledger makes a rerun load every response exactly once. Before any row
+    is written, the pending responses are recorded as ``started``; after the
+    rows are stored they are recorded as ``done``. A rerun skips ``done``
+    responses. A response left ``started`` by an interrupted run may already
+    have its rows in bronze: its rows are derived again and only those not yet
+    present among the bronze rows of its ingestion time are appended (a
+    multiset difference, so repeated identical records are kept exactly).
+    With ``strict``, a batch in which no response yields a record fails
+    before anything is written. With ``audit``, each response gets a run record.
     """
     start = clock()
-    pending = responses
+    pending, recovering = responses, None
     if spark.catalog.tableExists(ledger):
-        done = spark.read.table(ledger).select("response_id")
+        log = spark.read.table(ledger)
+        done = log.filter(F.col("state") == LEDGER_DONE).select("response_id")
         pending = pending.join(done, "response_id", "left_anti")
+        started = log.filter(F.col("state") == LEDGER_STARTED).select("response_id").distinct()
+        recovering = started.join(done, "response_id", "left_anti")
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if strict:
             require_records(pending)
+        run_id = str(uuid.uuid4())
+        tables.append_evolving(_ledger_rows(pending, run_id, LEDGER_STARTED), ledger)
         rows = bronze_rows(pending, fields)
+        if recovering is not None and spark.catalog.tableExists(table):
+            rows = _missing_rows(spark, pending, recovering, rows, fields, table)
         written = tables.append_evolving(rows, table, partition_by=[BRONZE_PARTITION])
         end = clock()
-        n = tables.append_evolving(pending.select("response_id", "source_id", "outcome"), ledger)
+        n = tables.append_evolving(_ledger_rows(pending, run_id, LEDGER_DONE), ledger)
         if audit is not None:
             audit.append_frame(response_audit(pending, start, end))
     finally:
@@ -143,6 +157,30 @@ def ingest(spark: SparkSession, responses: DataFrame, fields: payloads.SourceFie
     return IngestResult(n, written)
 
 
+LEDGER_STARTED = "started"
+LEDGER_DONE = "done"
+
+
+def _ledger_rows(pending: DataFrame, run_id: str, state: str) -> DataFrame:
+    return pending.select("response_id", "source_id", "outcome", F.lit(run_id).alias("run_id"),
+                          F.lit(state).alias("state"))
+
+
+def _missing_rows(spark: SparkSession, pending: DataFrame, recovering: DataFrame, rows: DataFrame,
+                  fields: payloads.SourceFields, table: str) -> DataFrame:
+    """Rows to append: all rows of fresh responses, and for interrupted ones only those not yet stored."""
+    again = pending.join(recovering, "response_id", "left_semi")
+    fresh = pending.join(recovering, "response_id", "left_anti")
+    again_rows = bronze_rows(again, fields)
+    stored = spark.read.table(table)
+    if not set(again_rows.columns) <= set(stored.columns):
+        # The table was never grown for these rows, so the interrupted run stored none of them.
+        return bronze_rows(fresh, fields).unionByName(again_rows)
+    times = again.select(F.col("requested_at").alias("ingestion_time")).distinct()
+    same_time = stored.join(times, "ingestion_time", "left_semi").select(*again_rows.columns)
+    return bronze_rows(fresh, fields).unionByName(again_rows.exceptAll(same_time))
+
+
 def response_audit(pending: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """One audit row per response: SUCCESS with its record count, or FAILED with the cause."""
     ok = F.col("outcome") == payloads.LOADED

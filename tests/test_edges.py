@@ -175,3 +175,35 @@ def test_valid_and_quarantine_rows_are_complements(spark):
     good = {r["id"] for r in valid_rows(df).collect()}
     bad = {r["id"]: r["error_reason"] for r in quarantine_rows(df).collect()}
     assert good == {1} and bad == {2: "s is NULL", 3: "d is NULL; a is NULL"}
+
+
+def test_interrupted_ingest_loads_each_response_once(spark, monkeypatch):
+    from refinery.plans import bronze
+
+    # Made-up landed responses; the first one holds two identical records, which must both survive.
+    rec = {"id": 1, "userId": 10, "title": "a", "body": "x"}
+    responses = spark.createDataFrame(
+        [(1, 1, "http://feed.invalid/p?page=0", T1, 1, 200, json.dumps([rec, rec]), None, "posts", "posts"),
+         (2, 1, "http://feed.invalid/p?page=1", T2, 1, 200, json.dumps([{"id": 2}]), None, "posts", "posts")],
+        "response_id bigint, source_id bigint, url string, requested_at timestamp, attempt int, status int, "
+        "body string, error string, entity string, target_table string")
+    fields = payloads.SourceFields("posts", {})
+    classified = payloads.classify(responses, fields)
+    ws = new_workspace(spark, "interrupted")
+    table, ledger = ws.table("bronze"), ws.table("ledger")
+    real_append = tables.append_evolving
+
+    def crash_before_done(df, name, *args, **kwargs):
+        if name == ledger and "state" in df.columns and df.filter("state = 'done'").limit(1).count():
+            raise RuntimeError("stopped after the rows were written")
+        return real_append(df, name, *args, **kwargs)
+
+    monkeypatch.setattr(bronze.tables, "append_evolving", crash_before_done)
+    with pytest.raises(RuntimeError):
+        bronze.ingest(spark, classified, fields, table, None, ledger)
+    monkeypatch.setattr(bronze.tables, "append_evolving", real_append)
+    assert spark.read.table(table).count() == 3
+    bronze.ingest(spark, classified, fields, table, None, ledger)
+    bronze.ingest(spark, classified, fields, table, None, ledger)
+    ids = sorted(r["id"] for r in spark.read.table(table).collect())
+    assert ids == [1, 1, 2]
