@@ -488,3 +488,33 @@ SELECT min(id) AS first_id, postId, list_sort(list(DISTINCT id)) AS ids, count(D
 FROM ({CLEAN_COMMENTS_SQL})
 GROUP BY postId, {NORMALIZED_EMAIL_SQL}, name, body HAVING count(DISTINCT id) >= 2
 """
+
+
+# Key columns whose hot values decide how the jobs partition their work.
+PROFILED_KEYS = (("posts", "id"), ("posts", "userId"), ("comments", "id"), ("comments", "postId"))
+
+
+def heavy_key_profile(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Key values (NULL included) holding at least ``share`` of a bronze table's rows.
+
+    Counts are exact and combined map-side; the per-table totals are scalar
+    aggregates. This is the data behind the jobs' hot-key handling.
+    """
+    parts = []
+    for entity, column in PROFILED_KEYS:
+        df = (POSTS if entity == "posts" else COMMENTS).bronze(spark, folder)
+        total = df.agg(F.count(F.lit(1))).scalar()
+        counts = df.groupBy(F.col(column).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(counts.select(F.lit(entity).alias("entity"), F.lit(column).alias("column_name"), "key_value",
+                                   "rows", (F.col("rows") / total).alias("share"))
+                     .filter(F.col("share") >= share))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+HEAVY_KEY_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (SELECT '{entity}' AS entity, '{column}' AS column_name, {column} AS key_value, count(*) AS rows,
+                      count(*) / (SELECT count(*) FROM {entity[:-1]}_versions) AS share
+               FROM {entity[:-1]}_versions GROUP BY {column}) WHERE share >= 0.01""" for entity, column in PROFILED_KEYS)

@@ -12,7 +12,8 @@ NAMES = ["current_post_snapshot", "post_version_rank", "comment_version_rank", "
          "first_version_silver_comments", "silver_reconciliation", "quarantine_reason_summary",
          "hidden_valid_posts", "payload_null_profile", "same_batch_conflicts", "daily_ingest_volume",
          "most_versioned_posts", "vanished_posts", "uncommented_posts", "orphan_comments", "author_scorecard",
-         "top_commented_posts", "top_engaged_users", "prolific_commenters", "content_duplicate_comments"]
+         "top_commented_posts", "top_engaged_users", "prolific_commenters", "content_duplicate_comments",
+         "heavy_key_profile"]
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
