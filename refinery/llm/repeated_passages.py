@@ -40,16 +40,15 @@ def kept_words(data: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.ndarr
 
 def outline(window: int):
     """Word count, digest of all words and distinct fingerprints of each text."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for data in batch.pop("data"):
-                data = data or b""
-                starts, ends, words = word_hashes(data)
-                rows.append((len(words), hashlib.sha256(b" ".join(data.split())).hexdigest(),
-                             np.unique(fingerprints(words, window)).view(np.int64)))
-            yield batch.assign(**dict(zip(("n_words", "all_sha256", "prints"), map(list, zip(*rows)))) if rows else
-                               dict(n_words=[], all_sha256=[], prints=[]))
+    @F.pandas_udf("struct<n_words: bigint, all_sha256: string, prints: array<bigint>>")
+    def run(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for data in texts:
+            data = data or b""
+            words = word_hashes(data)[2]
+            rows.append((len(words), hashlib.sha256(b" ".join(data.split())).hexdigest(),
+                         np.unique(fingerprints(words, window)).view(np.int64)))
+        return pd.DataFrame(rows, columns=["n_words", "all_sha256", "prints"])
     return run
 
 
@@ -92,8 +91,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("data"))
-    rows = texts.mapInPandas(outline(window), "doc_id bigint, text_key bigint, n_words bigint, all_sha256 string, "
-                                              "prints array<bigint>").checkpoint()
+    rows = (texts.withColumn("outline", outline(window)("data")).select("doc_id", "text_key", "outline.*").checkpoint())
     prints = rows.filter("doc_id is not null").select("doc_id", "text_key", F.explode("prints").alias("print")).distinct()
     several = (prints.groupBy("print").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
                .filter("lo < hi").select("print"))
