@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 import uuid
-import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -37,15 +38,17 @@ MAGIC = b"TOKS8B01"
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 #: Ids after which a block is closed, at the end of a document.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 #: Stands for a null document id.
 NO_ID = -(1 << 63)
 #: Closes each document.
 END = 1
 #: Bytes of text that one file holds, about.
 FILE_BYTES = 64 << 20
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 500_000
+#: Distinct words whose ids a task remembers, and texts it encodes at once.
+REMEMBERED, AT_ONCE = 400_000, 200
+#: A comma or full stop that closes a word.
+CLOSING = re.compile(r"(?<=[A-Za-z])([.,])(?=[ \n]|$)")
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -110,9 +113,10 @@ def unpack(words: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Ids of whole texts; words between plain spaces and line ends are encoded once and remembered.
+    """Ids of whole texts, of which most words are encoded once and remembered.
 
-    The tokenizer must treat those as mere gaps, as word-level BPE files do.
+    The tokenizer must drop white space and part words from punctuation, as
+    word-level BPE files do; then texts can be cut there without changing an id.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -124,7 +128,21 @@ class Encoder:
         self.mark, self.mark_id = next(iter(special.items()), (None, None))
         self.special = list(special)
 
+        # A tokenizer that only lower-cases plain letters hands them to its model as they are.
+        self.direct = all(self.tokenizer.encode(w, add_special_tokens=False).ids == self.modelled(w) for w in ("Thebq", "xylo"))
+
+    def modelled(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.lower())]
+
     def learn(self, words: list[str]) -> None:
+        if self.direct:
+            model, odd = self.tokenizer.model, []
+            for word in words:
+                if word.isascii() and word.isalpha():
+                    self.known[word] = array("I", [t.id for t in model.tokenize(word.lower())]).tobytes()
+                else:
+                    odd.append(word)
+            words = odd
         plain = [w for w in words if not any(s in w for s in self.special)] if self.mark else []
         odd = words if not self.mark else [w for w in words if any(s in w for s in self.special)]
         groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
@@ -138,11 +156,13 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn(list(set(chain.from_iterable(split)).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        split = [CLOSING.sub(r" \1", t).replace("\n", " ").split(" ") for t in texts]
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        self.learn(new)
+        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new[:max(0, len(self.known) - REMEMBERED)]:
+            del self.known[word]
+        return out
 
 
 def open_folder(folder: str):
@@ -172,8 +192,8 @@ def write_partition(folder: str, tokenizer_file: str):
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             names.append(batch["doc_id"].to_numpy("<i8"))
-            for lo in range(0, len(texts), 1000):
-                for data in encoder.encode(texts[lo:lo + 1000]):
+            for lo in range(0, len(texts), AT_ONCE):
+                for data in encoder.encode(texts[lo:lo + AT_ONCE]):
                     if sink is None:
                         sink = system.open_output_stream(path)
                         sink.write(MAGIC)
