@@ -31,23 +31,24 @@ STEPS, TOLERANCE = 20, 1e-3
 #: Shares of all words that a corpus of European web text should have by language.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
-SEPARATORS = ".,;:!?\"()[]#&%$*|\n\t\r"
+#: Line ends and tabs count as spaces; punctuation is left out.
+GAPS, PUNCTUATION = "\n\t\r", ".,;:!?\"()[]#&%$*|"
 
 
 @dataclass
 class Mixture:
-    """Log-likelihoods by domain of each marker word and of any other word, log priors, and the gradients of the fit."""
+    """By domain: log share of each marker word among all markers, log priors, and the gradients of the fit."""
 
     domains: list[str]
     markers: dict[str, list[float]] = field(default_factory=dict)
-    others: list[float] = field(default_factory=list)
     priors: list[float] = field(default_factory=list)
     gradients: list[list[float]] = field(default_factory=list)
 
 
 def spaced(text: str) -> Column:
-    """The lower-case text with a space on each side of every word."""
-    return F.concat(F.lit(" "), F.translate(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS, " " * len(SEPARATORS)), F.lit(" "))
+    """The lower-case text without punctuation, with a space on each side of every word."""
+    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), GAPS + PUNCTUATION, " " * len(GAPS))
+    return F.concat(F.lit(" "), plain, F.lit(" "))
 
 
 def learn_markers(labelled: DataFrame, domains: list[str], sample: int) -> Mixture:
@@ -71,24 +72,24 @@ def learn_markers(labelled: DataFrame, domains: list[str], sample: int) -> Mixtu
         gain = rates[d] * F.log(rates[d] / rest)
         for row in words.orderBy(gain.desc(), "word").limit(MARKERS).collect():
             markers[row["word"]] = [(row[e] + 0.5) / (totals[e] or 1) for e in learned]
-    others = [max(1e-6, 1 - sum(m[k] for m in markers.values())) for k in range(len(learned))]
+    known = [sum(m[k] for m in markers.values()) for k in range(len(learned))]
     n = sum(sizes[d] for d in learned)
-    return Mixture(learned, {w: [log(p) for p in m] for w, m in markers.items()}, [log(p) for p in others],
-                   [log(sizes[d] / n) for d in learned])
+    return Mixture(learned, {w: [log(p / t) for p, t in zip(m, known)] for w, m in markers.items()}, [log(sizes[d] / n) for d in learned])
 
 
 def with_membership(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """``docs`` with ``_words`` (their number) and ``_member`` (posterior by domain) added."""
+    """``docs`` with ``_words`` (their number, by the spaces around them) and ``_member`` (posterior by domain) added."""
     docs = docs.withColumn("_text", spaced("text"))
     size = F.octet_length("_text")
     counts = F.array(*((size - F.octet_length(F.replace("_text", F.lit(f" {w} "), F.lit("")))) / (len(w.encode()) + 2)
                        for w in mixture.markers))
-    docs = docs.withColumns({"_counts": counts, "_words": F.size(F.split(F.trim("_text"), " +")) - F.when(F.trim("_text") == "", 1).otherwise(0)})
+    words = F.when(F.trim("_text") == "", 0).otherwise(size - F.octet_length(F.replace("_text", F.lit(" "), F.lit(""))) - 1)
+    docs = docs.withColumns({"_counts": counts, "_words": words})
     logs = []
     for k in range(len(mixture.domains)):
-        told = sum((F.col("_counts")[i] * (m[k] - mixture.others[k]) for i, m in enumerate(mixture.markers.values())), F.lit(0.0))
-        logs.append(mixture.priors[k] + F.col("_words") * mixture.others[k] + told)
-    docs = docs.withColumn("_logs", F.array(*logs))
+        told = sum((F.col("_counts")[i] * m[k] for i, m in enumerate(mixture.markers.values())), F.lit(0.0))
+        logs.append(mixture.priors[k] + told)
+    docs = docs.withColumn("_logs", F.array(*logs).cast("array<double>"))
     member = F.expr("transform(_logs, a -> 1 / aggregate(_logs, 0D, (s, b) -> s + exp(least(b - a, 700D))))")
     return docs.withColumn("_member", member).drop("_text", "_counts", "_logs")
 
@@ -101,17 +102,14 @@ def rate(mixture: Mixture, least: float) -> Column:
     return F.aggregate(steps, F.lit(1.0), move)
 
 
-def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least: float = LEAST_RATE, sample: int = SAMPLE) -> Mixture:
-    """Classifier and gradients for ``docs`` (``text``), taught by ``labelled`` (``doc_id``, ``text``, ``domain``).
+def fit_rates(members: DataFrame, mixture: Mixture, targets: dict[str, float], least: float = LEAST_RATE) -> Mixture:
+    """``mixture`` with the gradients that bring ``members`` (``_words``, ``_member``) to the target shares.
 
-    The total is the smallest at which no domain would have to shrink. Domains
-    without labelled rows are left out and the other targets scaled up.
+    The total is the smallest at which no domain would have to shrink. Targets of
+    domains that were not learned are left out and the others scaled up.
     """
-    shared_dir(docs.sparkSession)
-    mixture = learn_markers(labelled, [d for d, w in targets.items() if w > 0], sample)
     if not mixture.domains:
         return mixture
-    members = with_membership(docs.select("text"), mixture).select("_words", "_member").checkpoint()
 
     def expected(weight: Column) -> list[float]:
         row = members.select((F.col("_words") * weight).alias("w"), "_member").agg(
@@ -133,26 +131,29 @@ def fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least:
     return mixture
 
 
-def rated(docs: DataFrame, mixture: Mixture, least: float = LEAST_RATE) -> DataFrame:
-    """``docs`` with ``domain`` (likeliest), ``rate`` and ``copies`` added; columns of those names are replaced.
+def rated(members: DataFrame, mixture: Mixture, least: float = LEAST_RATE) -> DataFrame:
+    """``members`` (``doc_id``, ``_words``, ``_member``) with ``domain`` (likeliest), ``rate`` and ``copies`` instead of the last two.
 
     ``copies`` rounds the rate up or down by a hash of ``doc_id``, so that it is
-    right on average. A null or empty text follows the priors. Without a learned
+    right on average. A text without marker words follows the priors. Without a learned
     domain all rates are 1 and domains null.
     """
-    fresh = [c for c in docs.columns if c.lower() not in ("domain", "rate", "copies")]
-    if not mixture.domains:
-        return docs.select(*fresh, F.lit(None).cast("string").alias("domain"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
-    names = F.array(*map(F.lit, mixture.domains))
-    found = with_membership(docs.select(*fresh), mixture).withColumn("rate", rate(mixture, least))
-    return found.select(*fresh, F.get(names, F.array_position("_member", F.array_max("_member")).cast("int") - 1).alias("domain"),
-                        "rate", F.floor(F.col("rate") + share("doc_id", 5)).cast("int").alias("copies"))
+    names = F.array(*map(F.lit, mixture.domains)).cast("array<string>")
+    return (members.withColumn("domain", F.get(names, F.array_position("_member", F.array_max("_member")).cast("int") - 1))
+            .withColumn("rate", rate(mixture, least))
+            .withColumn("copies", F.floor(F.col("rate") + share("doc_id", 5)).cast("int")).drop("_words", "_member"))
+
 
+def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], sample: int = SAMPLE) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) with each row repeated by its copies, so that domains have their target shares.
 
-def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """``docs`` with each row repeated by its copies, so that domains have their target shares; the columns stay."""
-    found = rated(docs.withColumn("_row", F.struct(*docs.columns)), fit(docs, labelled, targets))
-    return found.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
+    ``labelled`` (``doc_id``, ``text``, ``domain``) teaches the domains. All columns stay as they are.
+    """
+    shared_dir(docs.sparkSession)
+    mixture = learn_markers(labelled, [d for d, w in targets.items() if w > 0], sample)
+    rows = with_membership(docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text"), mixture)
+    fit_rates(rows.select("_words", "_member").checkpoint(), mixture, targets)
+    return rated(rows, mixture).select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
 
 
 def labelled_by_language(docs: DataFrame) -> DataFrame:
@@ -161,6 +162,8 @@ def labelled_by_language(docs: DataFrame) -> DataFrame:
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Language, rate and copies of every document for the target shares of languages."""
+    shared_dir(spark)
     docs = read_landed(spark, folder, "documents")
-    mixture = fit(docs, labelled_by_language(docs), LANGUAGE_TARGETS)
-    return rated(docs.select("doc_id", "text"), mixture).drop("text")
+    mixture = learn_markers(labelled_by_language(docs), list(LANGUAGE_TARGETS), SAMPLE)
+    members = with_membership(docs.select("doc_id", "text"), mixture).drop("text").checkpoint()
+    return rated(members, fit_rates(members, mixture, LANGUAGE_TARGETS))

@@ -22,6 +22,7 @@ import re
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -45,10 +46,14 @@ NO_ID = -(1 << 63)
 END = 1
 #: Bytes of text that one file holds, about.
 FILE_BYTES = 64 << 20
-#: Distinct words whose ids a task remembers, and texts it encodes at once.
-REMEMBERED, AT_ONCE = 400_000, 200
-#: A comma or full stop that closes a word.
-CLOSING = re.compile(r"(?<=[A-Za-z])([.,])(?=[ \n]|$)")
+#: Distinct words whose ids a Python worker remembers, and texts it encodes at once.
+REMEMBERED, AT_ONCE = 500_000, 200
+#: Letters followed by punctuation other than an apostrophe.
+CLOSED = re.compile(r"([^\W\d_]+)([^\w\s']+)")
+#: The last precomposed Latin letter that plain words may hold.
+LAST_LATIN = "\u024f"
+#: Byte-level models name each byte by a visible character: itself if it is one in Latin-1, else the next from U+0100 on.
+BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -112,57 +117,48 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
-class Encoder:
-    """Ids of whole texts, of which most words are encoded once and remembered.
+class Encoder(dict):
+    """Token ids by word, as little-endian unsigned 32-bit integers, encoded when first asked for.
 
-    The tokenizer must drop white space and part words from punctuation, as
-    word-level BPE files do; then texts can be cut there without changing an id.
+    Texts are cut at spaces and line ends, so the tokenizer must drop white
+    space, as word-level BPE files do. Where it also lower-cases letters and
+    parts them from punctuation, which a few samples show, plain words go to its
+    model directly; everything else takes its full path.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
-        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.mark, self.mark_id = next(iter(special.items()), (None, None))
-        self.special = list(special)
-
-        # A tokenizer that only lower-cases plain letters hands them to its model as they are.
-        self.direct = all(self.tokenizer.encode(w, add_special_tokens=False).ids == self.modelled(w) for w in ("Thebq", "xylo"))
-
-    def modelled(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word.lower())]
-
-    def learn(self, words: list[str]) -> None:
-        if self.direct:
-            model, odd = self.tokenizer.model, []
-            for word in words:
-                if word.isascii() and word.isalpha():
-                    self.known[word] = array("I", [t.id for t in model.tokenize(word.lower())]).tobytes()
-                else:
-                    odd.append(word)
-            words = odd
-        plain = [w for w in words if not any(s in w for s in self.special)] if self.mark else []
-        odd = words if not self.mark else [w for w in words if any(s in w for s in self.special)]
-        groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
-        for group, found in zip(groups, self.tokenizer.encode_batch([self.mark.join(g) for g in groups], add_special_tokens=False)
-                                if groups else []):
-            ids = np.array(found.ids, "<u4")
-            cuts = [-1, *np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-            self.known.update((w, ids[a + 1:b].tobytes()) for w, a, b in zip(group, cuts, cuts[1:]))
-        for word in odd:
-            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self.model = self.tokenizer.model
+        self.direct = True
+        self.direct = all(self[w] == self.full(w) for w in ("Thebq", "xylo,", "abc&&&", "Éçan", "größe.%%%"))
+
+    def full(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if self.direct and word.isalpha() and max(word) <= LAST_LATIN:
+            word_bytes = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(BYTE_NAMES)
+            ids = array("I", [t.id for t in self.model.tokenize(word_bytes)]).tobytes()
+        elif self.direct and (parts := CLOSED.fullmatch(word)):
+            return self[parts[1]] + self[parts[2]]
+        else:
+            ids = self.full(word)
+        if len(self) < REMEMBERED:
+            self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [CLOSING.sub(r" \1", t).replace("\n", " ").split(" ") for t in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        self.learn(new)
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in new[:max(0, len(self.known) - REMEMBERED)]:
-            del self.known[word]
-        return out
+        """Ids of each text."""
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_file: str) -> Encoder:
+    """One for all tasks that a Python worker runs."""
+    return Encoder(tokenizer_file)
 
 
 def open_folder(folder: str):
@@ -177,7 +173,7 @@ def open_folder(folder: str):
 def write_partition(folder: str, tokenizer_file: str):
     """The task that writes the documents of its partition, sorted by id, as one file."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, sink, ids, lengths, names, blocks, documents = Encoder(tokenizer_file), None, [], [], [], [], 0
+        sink, ids, lengths, names, blocks, documents = None, [], [], [], [], 0
         system, root = open_folder(folder)
         part = TaskContext.get().partitionId()
         path = posixpath.join(root, f"part-{part:06d}-{uuid.uuid4().hex}.tok")  # a repeated task writes a file of its own
@@ -193,7 +189,7 @@ def write_partition(folder: str, tokenizer_file: str):
             texts = batch["text"].fillna("").tolist()
             names.append(batch["doc_id"].to_numpy("<i8"))
             for lo in range(0, len(texts), AT_ONCE):
-                for data in encoder.encode(texts[lo:lo + AT_ONCE]):
+                for data in encoder(tokenizer_file).encode(texts[lo:lo + AT_ONCE]):
                     if sink is None:
                         sink = system.open_output_stream(path)
                         sink.write(MAGIC)
