@@ -27,8 +27,8 @@ MAX_ROWS_PER_FILE = 5_000_000
 
 
 def _by_bucket(df: DataFrame) -> DataFrame:
-    """One writing task per bucket, so a bucket is not scattered over every task's files."""
-    return df.repartition(F.col(BUCKET))
+    """Rows of a bucket together, split over as many writing tasks as their size asks for."""
+    return df.hint("rebalance", F.col(BUCKET))
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:

@@ -124,9 +124,9 @@ def ingest(spark: SparkSession, responses: DataFrame, fields: payloads.SourceFie
     is written, the pending responses are recorded as ``started``; after the
     rows are stored they are recorded as ``done``. A rerun skips ``done``
     responses. A response left ``started`` by an interrupted run may already
-    have its rows in bronze: its rows are derived again and only those not yet
-    present among the bronze rows of its ingestion time are appended (a
-    multiset difference, so repeated identical records are kept exactly).
+    have its rows in bronze: what all earlier responses of its request time
+    should have stored, less what bronze holds for that time, is appended (a
+    multiset difference, so identical records of different responses all stay).
     With ``strict``, a batch in which no response yields a record fails
     before anything is written. With ``audit``, each response gets a run record.
     """
@@ -146,7 +146,7 @@ def ingest(spark: SparkSession, responses: DataFrame, fields: payloads.SourceFie
         tables.append_evolving(_ledger_rows(pending, run_id, LEDGER_STARTED), ledger)
         rows = bronze_rows(pending, fields)
         if recovering is not None and spark.catalog.tableExists(table):
-            rows = _missing_rows(spark, pending, recovering, rows, fields, table)
+            rows = _missing_rows(spark, responses, pending, recovering, fields, table)
         written = tables.append_evolving(rows, table, partition_by=[BRONZE_PARTITION])
         end = clock()
         n = tables.append_evolving(_ledger_rows(pending, run_id, LEDGER_DONE), ledger)
@@ -166,7 +166,7 @@ def _ledger_rows(pending: DataFrame, run_id: str, state: str) -> DataFrame:
                           F.lit(state).alias("state"))
 
 
-def _missing_rows(spark: SparkSession, pending: DataFrame, recovering: DataFrame, rows: DataFrame,
+def _missing_rows(spark: SparkSession, responses: DataFrame, pending: DataFrame, recovering: DataFrame,
                   fields: payloads.SourceFields, table: str) -> DataFrame:
     """Rows to append: all rows of fresh responses, and for interrupted ones only those not yet stored."""
     again = pending.join(recovering, "response_id", "left_semi")
@@ -176,9 +176,11 @@ def _missing_rows(spark: SparkSession, pending: DataFrame, recovering: DataFrame
     if not set(again_rows.columns) <= set(stored.columns):
         # The table was never grown for these rows, so the interrupted run stored none of them.
         return bronze_rows(fresh, fields).unionByName(again_rows)
-    times = again.select(F.col("requested_at").alias("ingestion_time")).distinct()
-    same_time = stored.join(times, "ingestion_time", "left_semi").select(*again_rows.columns)
-    return bronze_rows(fresh, fields).unionByName(again_rows.exceptAll(same_time))
+    times = again.select("requested_at").distinct()
+    earlier = responses.join(fresh.select("response_id"), "response_id", "left_anti").join(times, "requested_at", "left_semi")
+    same_time = (stored.join(times.withColumnRenamed("requested_at", "ingestion_time"), "ingestion_time", "left_semi")
+                 .select(*again_rows.columns))
+    return bronze_rows(fresh, fields).unionByName(bronze_rows(earlier, fields).exceptAll(same_time))
 
 
 def response_audit(pending: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -247,7 +249,7 @@ def fetch_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     twice = (raw.groupBy("source_id", "response_id").agg(F.count(F.lit(1)).alias("_copies"))
              .groupBy("source_id").agg(F.count(F.when(F.col("_copies") > 1, 1)).alias("landed_twice")))
     distinct = raw.dropDuplicates(["response_id"])
-    parsed = F.try_parse_json("body")
+    parsed = payloads.whole_json(F.col("body"))
     as_array = F.try_variant_get(parsed, "$", "array<variant>")
     is_object = F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull()
     ok = F.col("status") == 200

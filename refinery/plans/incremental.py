@@ -79,10 +79,13 @@ class PlannedUpsert:
     newest: DataFrame
     diff: CleanDiff
     candidates: DataFrame
+    changes: DataFrame
 
     def invalid(self) -> DataFrame:
-        """Latest versions of touched ids that are invalid after the merge."""
-        return self.newest.filter(~all_present(list(self.state.entity.payload))).drop(merge.BUCKET)
+        """Rows of the change set that are invalid latest versions after the merge, and its rows without id."""
+        invalid = self.newest.filter(~all_present(list(self.state.entity.payload))).drop(merge.BUCKET)
+        changed = self.changes.select(*invalid.columns)
+        return invalid.intersect(changed).unionByName(changed.filter(F.col("id").isNull()))
 
     def superseded(self) -> DataFrame:
         """Rows of the change set and of the stored latest versions that are no longer the latest."""
@@ -104,7 +107,7 @@ def plan_upsert(spark: SparkSession, state: CleanState, changes: DataFrame) -> P
     ids = keyed.select("id").distinct()
     old = stored_clean.join(ids, "id", "left_semi").checkpoint(eager=True)
     new = newest.filter(valid).drop(merge.BUCKET).join(ids, "id", "left_semi")
-    return PlannedUpsert(state, buckets, newest, CleanDiff(old, new), candidates)
+    return PlannedUpsert(state, buckets, newest, CleanDiff(old, new), candidates, changes)
 
 
 def apply_upsert(spark: SparkSession, planned: PlannedUpsert) -> None:

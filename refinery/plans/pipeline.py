@@ -92,7 +92,7 @@ def fixed_clock(at: datetime) -> Callable[[], datetime]:
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all landed responses, re-split silver, republish gold; returns the marts long."""
     ws = new_workspace(spark, "refresh")
-    return read_marts(spark, run_all(spark, folder, ws))
+    return read_marts(spark, run_all(spark, folder, ws, run_at=utc_now()))
 
 
 def stage_audit_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,13 +97,22 @@ def typed(v: Column, dtype: T.DataType, strict: bool = True) -> Column:
     return getter(v, "$", dtype.simpleString())
 
 
+def whole_json(body: Column) -> Column:
+    """The body as VARIANT; NULL unless it is one JSON value and nothing follows it.
+
+    The parser stops after the first value, so the body is read as a field that another one must follow.
+    """
+    framed = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit(',"end":1}')))
+    return F.when(F.try_variant_get(framed, "$.end", "int") == 1, F.try_variant_get(framed, "$.v", "variant"))
+
+
 def records_of(body: Column) -> Column:
     """The body's records as ARRAY<VARIANT>: the array itself, or a one-element array for an object.
 
     NULL when the body is NULL, not JSON, neither an array nor an object, or an
     array holding anything but objects.
     """
-    v = F.try_parse_json(body)
+    v = whole_json(body)
     as_array = F.try_variant_get(v, "$", "array<variant>")
     is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     all_objects = F.forall(as_array, lambda r: F.try_variant_get(r, "$", "map<string,variant>").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, normalized_rows, spark_rows
-from conftest import duck
+from duck_tables import duck
 from plain_parse import bronze_rows, outcomes
 from refinery.plans import bronze
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from conftest import duck
+from duck_tables import duck
 from refinery.plans import history
 
 NAMES = ["post_change_history", "comment_change_history", "moved_comments", "daily_churn"]

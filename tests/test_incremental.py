@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, spark_rows
-from conftest import duck
+from duck_tables import duck
 from refinery.plans import gold, incremental
 from refinery.plans.entities import COMMENTS, POSTS
 from refinery.plans.silver import CLEAN_COMMENTS_SQL, CLEAN_POSTS_SQL

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from compare import assert_same
-from conftest import duck
+from duck_tables import duck
 from refinery.plans import runlog
 
 NAMES = ["audit_stage_summary", "audit_latest_status", "audit_error_counts", "missed_stage_days",

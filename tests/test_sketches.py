@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import duck
+from duck_tables import duck
 from refinery.plans import gold, sketches
 from refinery.plans.reports import NORMALIZED_EMAIL_SQL
 from refinery.plans.silver import CLEAN_COMMENTS_SQL, CLEAN_POSTS_SQL
