@@ -91,7 +91,7 @@ def overlaps(text: np.ndarray, items: Items, threshold: float) -> list[tuple[int
     found = []
     for k, begins in places.items():
         item, best = items.words[k], (0.0, 0, 0)
-        slack, reached = len(item) // 2 + SEED, -1
+        slack, reached = len(item) // 2 + SEED, -len(item) - 1  # a copy without its first words begins before the text
         for begin in sorted(begins):
             if begin <= reached:
                 continue  # the last stretch covered it
