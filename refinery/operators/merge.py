@@ -5,7 +5,8 @@ buckets of their key (a partition column ``_bucket``). A merge reads only the
 touched buckets, computes their new contents, cuts the lineage with a
 checkpoint (the job must not read the files it replaces) and overwrites just
 those partitions with dynamic partition overwrite. The work is proportional to
-the buckets the change set touches, not to the table. A bucket that ends up
+the buckets the change set touches, not to the table. How many buckets a table
+has follows from its size when it is created and is stored with it. A bucket that ends up
 empty is dropped explicitly, since an overwrite with no rows for it would
 leave its old files in place. The set of touched buckets is bounded by the
 bucket count, so it is safe to bring to the driver.
@@ -14,6 +15,7 @@ bucket count, so it is safe to bring to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,12 @@ from pyspark.sql import functions as F
 from refinery.functions.columns import col
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+BUCKETS_PROPERTY = "refinery.buckets"
+ROWS_PER_BUCKET = 1_000_000
+# Few enough partitions for a catalog; beyond them buckets grow, and more tasks write each.
+LEAST_BUCKETS, MOST_BUCKETS = 8, 4096
+# For tables that start empty and are filled by a stream.
+STREAM_BUCKETS = 64
 # Cap on rows per written file, so that a large bucket is still written as several files.
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -31,6 +38,17 @@ def _by_bucket(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", F.col(BUCKET))
 
 
+def buckets_for(rows: int) -> int:
+    """How many buckets a table of ``rows`` rows is laid out in."""
+    return min(MOST_BUCKETS, max(LEAST_BUCKETS, ceil(rows / ROWS_PER_BUCKET)))
+
+
+def bucket_count(spark: SparkSession, table: str) -> int:
+    """The number of buckets ``table`` was created with."""
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return int(properties[BUCKETS_PROPERTY])
+
+
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[col(k) for k in keys]), F.lit(buckets)).cast("int")
 
@@ -43,6 +61,7 @@ def create_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int
     """Write ``df`` as a new table partitioned by the hash bucket of ``keys``."""
     (_by_bucket(with_bucket(df, keys, buckets)).write.format("parquet").mode("overwrite")
      .option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(BUCKET).saveAsTable(table))
+    df.sparkSession.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
 
 
 def touched_buckets(changes: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:

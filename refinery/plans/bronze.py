@@ -5,8 +5,8 @@ read once on the driver to build the per-source parsing rules and is
 broadcast where it is joined. Landed responses are deduplicated by
 ``response_id`` (a response landed twice is one response), classified once,
 and the accepted ones are exploded into records that are appended to a
-bronze table partitioned by ``ingestion_date``, growing its schema when a
-kept field is new. Every response gets one audit row, and a ledger of
+bronze table partitioned by ``ingestion_date``, growing its schema when an
+accepted record holds a kept field that is new. Every response gets one audit row, and a ledger of
 ingested response ids (with a started/done protocol) makes a rerun load every
 response exactly once, even after an interrupted run.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -78,7 +79,16 @@ def source_frame(spark: SparkSession, sources: list[Source]) -> DataFrame:
 
 def landed(spark: SparkSession, folder: str, sources: list[Source]) -> DataFrame:
     """Distinct landed responses with their source's entity and target table."""
-    responses = landing.api_responses(spark, folder).dropDuplicates(["response_id"])
+    return with_source(spark, landing.api_responses(spark, folder).dropDuplicates(["response_id"]), sources)
+
+
+def landed_by(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    """Distinct landed responses of one source; those of the others are left out before bodies are shuffled."""
+    mine = landing.api_responses(spark, folder).filter(F.col("source_id") == source.source_id)
+    return with_source(spark, mine.dropDuplicates(["response_id"]), [source])
+
+
+def with_source(spark: SparkSession, responses: DataFrame, sources: list[Source]) -> DataFrame:
     # The endpoint list has one row per configured source: a bounded broadcast.
     return responses.join(F.broadcast(source_frame(spark, sources)), "source_id", "left")
 
@@ -106,7 +116,20 @@ def require_records(classified_responses: DataFrame) -> None:
     """Fail before any write when no response of the batch was accepted with at least one record."""
     accepted = classified_responses.filter((F.col("outcome") == payloads.LOADED) & (F.col("records") > 0))
     if accepted.isEmpty():
-        raise NoRecords("No data fetched: no response of the batch yielded a record")
+        raise NoRecords("No data fetched from API: no response of the batch yielded a record")
+
+
+def unheld_fields(accepted: DataFrame, fields: payloads.SourceFields, names: set[str]) -> list[str]:
+    """Those of ``names`` that no record of an accepted response holds."""
+    wanted = [f for f in fields.all_fields() if f.name in names]
+    if not wanted:
+        return []
+
+    def held(field: payloads.Field) -> F.Column:
+        return F.max(F.exists("_records", lambda r: fields.holds(r, field))).alias(field.name)
+
+    found = accepted.filter(F.col("outcome") == payloads.LOADED).agg(*[held(f) for f in wanted]).first()
+    return [f.name for f in wanted if not found[f.name]]
 
 
 @dataclass(frozen=True)
@@ -128,7 +151,10 @@ def ingest(spark: SparkSession, responses: DataFrame, fields: payloads.SourceFie
     should have stored, less what bronze holds for that time, is appended (a
     multiset difference, so identical records of different responses all stay).
     With ``strict``, a batch in which no response yields a record fails
-    before anything is written. With ``audit``, each response gets a run record.
+    before anything is written. With ``audit``, each response gets a run record,
+    and a run that breaks gets one with the cause.
+
+    An existing table gets those columns it lacks that some accepted record holds.
     """
     start = clock()
     pending, recovering = responses, None
@@ -140,16 +166,21 @@ def ingest(spark: SparkSession, responses: DataFrame, fields: payloads.SourceFie
         recovering = started.join(done, "response_id", "left_anti")
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if strict:
-            require_records(pending)
-        run_id = str(uuid.uuid4())
-        tables.append_evolving(_ledger_rows(pending, run_id, LEDGER_STARTED), ledger)
-        rows = bronze_rows(pending, fields)
-        if recovering is not None and spark.catalog.tableExists(table):
-            rows = _missing_rows(spark, responses, pending, recovering, fields, table)
-        written = tables.append_evolving(rows, table, partition_by=[BRONZE_PARTITION])
-        end = clock()
-        n = tables.append_evolving(_ledger_rows(pending, run_id, LEDGER_DONE), ledger)
+        with nullcontext() if audit is None else audit.failures("bronze", fields.entity):
+            if strict:
+                require_records(pending)
+            run_id = str(uuid.uuid4())
+            tables.append_evolving(_ledger_rows(pending, run_id, LEDGER_STARTED), ledger)
+            rows = bronze_rows(pending, fields)
+            if spark.catalog.tableExists(table):
+                new = set(rows.columns) - set(spark.read.table(table).columns)
+                rows = rows.drop(*unheld_fields(pending, fields, new))
+                if recovering is not None:
+                    tables.evolve(spark, table, rows.schema)
+                    rows = _missing_rows(spark, responses, pending, recovering, fields, table, rows.columns)
+            written = tables.append_evolving(rows, table, partition_by=[BRONZE_PARTITION])
+            end = clock()
+            n = tables.append_evolving(_ledger_rows(pending, run_id, LEDGER_DONE), ledger)
         if audit is not None:
             audit.append_frame(response_audit(pending, start, end))
     finally:
@@ -167,20 +198,20 @@ def _ledger_rows(pending: DataFrame, run_id: str, state: str) -> DataFrame:
 
 
 def _missing_rows(spark: SparkSession, responses: DataFrame, pending: DataFrame, recovering: DataFrame,
-                  fields: payloads.SourceFields, table: str) -> DataFrame:
-    """Rows to append: all rows of fresh responses, and for interrupted ones only those not yet stored."""
+                  fields: payloads.SourceFields, table: str, columns: list[str]) -> DataFrame:
+    """Rows to append: all rows of fresh responses, and for interrupted ones only those not yet stored.
+
+    The table has all ``columns``; the others are held by no record that is to be stored.
+    """
     again = pending.join(recovering, "response_id", "left_semi")
     fresh = pending.join(recovering, "response_id", "left_anti")
-    again_rows = bronze_rows(again, fields)
     stored = spark.read.table(table)
-    if not set(again_rows.columns) <= set(stored.columns):
-        # The table was never grown for these rows, so the interrupted run stored none of them.
-        return bronze_rows(fresh, fields).unionByName(again_rows)
     times = again.select("requested_at").distinct()
     earlier = responses.join(fresh.select("response_id"), "response_id", "left_anti").join(times, "requested_at", "left_semi")
     same_time = (stored.join(times.withColumnRenamed("requested_at", "ingestion_time"), "ingestion_time", "left_semi")
-                 .select(*again_rows.columns))
-    return bronze_rows(fresh, fields).unionByName(bronze_rows(earlier, fields).exceptAll(same_time))
+                 .select(*columns))
+    return (bronze_rows(fresh, fields).select(*columns)
+            .unionByName(bronze_rows(earlier, fields).select(*columns).exceptAll(same_time)))
 
 
 def response_audit(pending: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -222,8 +253,11 @@ def bronze_ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_ingest_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Parse landed comment responses and append their records, nested fields included."""
     _, table = _ingest_job(spark, folder, "comments", landing.COMMENT_VERSIONS)
-    return spark.read.table(table).select("id", "postId", "name", "email", "body", "meta", "labels",
-                                          "ingestion_time", "ingestion_date")
+    stored = spark.read.table(table)
+    kept = [T.StructField(f.name, f.dtype) for f in payloads.COMMENT_FIELDS]
+    stamps = [stored.schema[c] for c in ("ingestion_time", "ingestion_date")]
+    return tables.align(stored, kept + stamps).select("id", "postId", "name", "email", "body", "meta", "labels",
+                                                      "ingestion_time", "ingestion_date")
 
 
 def bronze_schema_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,8 +273,10 @@ def bronze_schema_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def response_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct landed response: loaded or failed, its record count and the cause."""
     sources = load_sources(spark, folder)
-    return classified_all(spark, folder, sources).select("response_id", "source_id", "entity", "outcome",
-                                                         "records", "cause")
+    every = classified_all(spark, folder, sources, with_source(spark, landing.api_responses(spark, folder), sources))
+    # Copies of a response are dropped last, so that no body is shuffled.
+    return (every.select("response_id", "source_id", "entity", "outcome", "records", "cause")
+            .dropDuplicates(["response_id"]))
 
 
 def fetch_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,11 +284,13 @@ def fetch_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     raw = landing.api_responses(spark, folder)
     twice = (raw.groupBy("source_id", "response_id").agg(F.count(F.lit(1)).alias("_copies"))
              .groupBy("source_id").agg(F.count(F.when(F.col("_copies") > 1, 1)).alias("landed_twice")))
-    distinct = raw.dropDuplicates(["response_id"])
     parsed = payloads.whole_json(F.col("body"))
     as_array = F.try_variant_get(parsed, "$", "array<variant>")
     is_object = F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull()
     ok = F.col("status") == 200
+    # What is needed of the bodies is taken before copies are dropped, so that no body is shuffled.
+    distinct = raw.select("response_id", "source_id", "status", "attempt", (ok & (F.size(as_array) == 0)).alias("_empty"),
+                          (ok & as_array.isNull() & ~is_object).alias("_unparseable")).dropDuplicates(["response_id"])
     per_source = distinct.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(ok, 1)).alias("ok"),
@@ -260,8 +298,8 @@ def fetch_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("status").isNull(), 1)).alias("timeouts"),
         F.count(F.when(F.col("attempt") == 2, 1)).alias("retries"),
         F.count(F.when((F.col("attempt") == 2) & ok, 1)).alias("retries_ok"),
-        F.count(F.when(ok & (F.size(as_array) == 0), 1)).alias("empty"),
-        F.count(F.when(ok & as_array.isNull() & ~is_object, 1)).alias("unparseable"))
+        F.count(F.when(F.col("_empty"), 1)).alias("empty"),
+        F.count(F.when(F.col("_unparseable"), 1)).alias("unparseable"))
     urls = source_frame(spark, load_sources(spark, folder)).select("source_id", F.col("source_url").alias("url"))
     return (per_source.join(twice, "source_id").join(F.broadcast(urls), "source_id", "left")
             .select("source_id", "url", "responses", "ok", "http_errors", "timeouts", "retries", "retries_ok",
@@ -271,11 +309,10 @@ def fetch_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
 def parse_declared_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Field values of accepted responses from sources that declare a schema, one row per record and field."""
     sources = [s for s in load_sources(spark, folder) if s.declared_schema]
-    responses = landed(spark, folder, sources).filter(F.col("entity").isNotNull())
     parts = []
     for s in sources:
         fields = payloads.SourceFields(s.entity, {s.source_id: payloads.declared_fields(s.declared_schema)})
-        mine = payloads.classify(responses.filter(F.col("source_id") == s.source_id), fields)
+        mine = payloads.classify(landed_by(spark, folder, s), fields)
         accepted = mine.filter(F.col("outcome") == payloads.LOADED)
         exploded = accepted.select("response_id", F.posexplode("_records").alias("record_no", "_r"))
         declared = fields.by_source[s.source_id]

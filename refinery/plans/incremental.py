@@ -41,23 +41,22 @@ class CleanState:
     entity: Entity
     clean: str
     invalid: str
-    buckets: int = merge.DEFAULT_BUCKETS
 
     @classmethod
-    def in_workspace(cls, ws: Workspace, entity: Entity, buckets: int = merge.DEFAULT_BUCKETS) -> "CleanState":
-        return cls(entity, ws.table(f"{entity.name}_clean"), ws.table(f"{entity.name}_invalid_latest"), buckets)
+    def in_workspace(cls, ws: Workspace, entity: Entity) -> "CleanState":
+        return cls(entity, ws.table(f"{entity.name}_clean"), ws.table(f"{entity.name}_invalid_latest"))
 
 
 def build_state(bronze: DataFrame, state: CleanState) -> None:
-    """Full silver split of ``bronze`` into the two state tables."""
+    """Full silver split of ``bronze`` into the two state tables, which have equally many buckets."""
     e = state.entity
     routed = split_versions(bronze, e.keys, e.payload).persist(StorageLevel.MEMORY_AND_DISK)
     cols = bronze.columns
     try:
-        merge.create_bucketed(routed.filter(F.col(ROUTE) == CLEAN).select(*cols), state.clean, e.keys,
-                              state.buckets)
+        buckets = merge.buckets_for(routed.filter(F.col(ROUTE) == CLEAN).count())
+        merge.create_bucketed(routed.filter(F.col(ROUTE) == CLEAN).select(*cols), state.clean, e.keys, buckets)
         merge.create_bucketed(routed.filter((F.col(ROUTE) == QUARANTINE) & F.col("id").isNotNull())
-                              .select(*cols), state.invalid, e.keys, state.buckets)
+                              .select(*cols), state.invalid, e.keys, buckets)
     finally:
         routed.unpersist()
 
@@ -96,13 +95,14 @@ def plan_upsert(spark: SparkSession, state: CleanState, changes: DataFrame) -> P
     """Compute the merge of ``changes`` into the state, materialised, without touching the tables."""
     e = state.entity
     keyed = changes.filter(F.col("id").isNotNull())
-    buckets = merge.touched_buckets(keyed, e.keys, state.buckets)
+    n_buckets = merge.bucket_count(spark, state.clean)
+    buckets = merge.touched_buckets(keyed, e.keys, n_buckets)
     cols = spark.read.table(state.clean).drop(merge.BUCKET).columns
     stored_clean = merge.read_buckets(spark, state.clean, buckets).select(*cols)
     stored_invalid = merge.read_buckets(spark, state.invalid, buckets).select(*cols)
     candidates = stored_clean.unionByName(stored_invalid).unionByName(keyed.select(*cols))
     newest = latest_with_keys_present(candidates, order_for(candidates, e.keys, e.payload))
-    newest = merge.with_bucket(newest, e.keys, state.buckets).checkpoint(eager=True)
+    newest = merge.with_bucket(newest, e.keys, n_buckets).checkpoint(eager=True)
     valid = all_present(list(e.payload))
     ids = keyed.select("id").distinct()
     old = stored_clean.join(ids, "id", "left_semi").checkpoint(eager=True)
@@ -152,19 +152,20 @@ class GoldState:
     user_activity: str
     comments_per_post: str
     user_engagement: str
-    buckets: int = merge.DEFAULT_BUCKETS
 
     @classmethod
-    def in_workspace(cls, ws: Workspace, buckets: int = merge.DEFAULT_BUCKETS) -> "GoldState":
-        return cls(ws.table("user_activity"), ws.table("comments_per_post"), ws.table("user_engagement"), buckets)
+    def in_workspace(cls, ws: Workspace) -> "GoldState":
+        return cls(ws.table("user_activity"), ws.table("comments_per_post"), ws.table("user_engagement"))
 
 
 def build_gold(clean_posts: DataFrame, clean_comments: DataFrame, gold: GoldState) -> None:
     per_post = marts.comments_per_post(clean_comments)
-    merge.create_bucketed(marts.user_activity(clean_posts), gold.user_activity, ["userId"], gold.buckets)
-    merge.create_bucketed(per_post, gold.comments_per_post, ["postId"], gold.buckets)
+    # No mart has more groups than its input has rows, and those are in the files' footers.
+    by_author, by_post = merge.buckets_for(clean_posts.count()), merge.buckets_for(clean_comments.count())
+    merge.create_bucketed(marts.user_activity(clean_posts), gold.user_activity, ["userId"], by_author)
+    merge.create_bucketed(per_post, gold.comments_per_post, ["postId"], by_post)
     merge.create_bucketed(marts.user_engagement(clean_posts, clean_comments, per_post), gold.user_engagement,
-                          ["userId"], gold.buckets)
+                          ["userId"], by_author)
 
 
 def _signed(df: DataFrame, key: str, sign: int, weight: str | None = None) -> DataFrame:
@@ -172,10 +173,11 @@ def _signed(df: DataFrame, key: str, sign: int, weight: str | None = None) -> Da
     return df.select(F.col(key).alias("_k"), amount.cast("bigint").alias("_d"))
 
 
-def _apply(spark: SparkSession, table: str, key: str, value: str, delta: DataFrame, buckets: int) -> None:
+def _apply(spark: SparkSession, table: str, key: str, value: str, delta: DataFrame) -> None:
     """Add per-key deltas to a bucketed count table; totals that fall to 0 leave it."""
     summed = delta.groupBy("_k").agg(F.sum("_d").alias("_d")).filter(F.col("_d") != 0)
     summed = summed.checkpoint(eager=True)
+    buckets = merge.bucket_count(spark, table)
     touched = merge.touched_buckets(summed.select(F.col("_k").alias(key)), [key], buckets)
     if not touched:
         return
@@ -242,9 +244,9 @@ def adjust_gold(spark: SparkSession, gold: GoldState, posts: CleanState, post_di
     current_posts = spark.read.table(posts.clean).select("id", "userId")
     d = gold_deltas(spark, current_posts, spark.read.table(gold.comments_per_post).drop(merge.BUCKET),
                     post_diff, comment_diff)
-    _apply(spark, gold.user_activity, "userId", "total_posts", d.user_activity, gold.buckets)
-    _apply(spark, gold.comments_per_post, "postId", "total_comments", d.comments_per_post, gold.buckets)
-    _apply(spark, gold.user_engagement, "userId", "comments_received", d.user_engagement, gold.buckets)
+    _apply(spark, gold.user_activity, "userId", "total_posts", d.user_activity)
+    _apply(spark, gold.comments_per_post, "postId", "total_comments", d.comments_per_post)
+    _apply(spark, gold.user_engagement, "userId", "comments_received", d.user_engagement)
 
 
 def gold_marts_incremental(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:

@@ -13,6 +13,7 @@ source's own key and required columns.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -26,9 +27,9 @@ from refinery.operators.versions import INGESTION_COLUMNS
 from refinery.plans import bronze
 from refinery.plans.gold import GoldTables, publish, read_marts
 from refinery.plans.silver import SilverTables, refine
-from refinery.sources import landing, payloads
+from refinery.sources import landing, payloads, tables
 from refinery.sources.audit import AuditLog, utc_now
-from refinery.sources.workspace import Workspace, new_workspace
+from refinery.sources.workspace import Layers, Workspace, new_workspace
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class BronzeTable:
         return self.history.unionByName(appended, allowMissingColumns=True)
 
 
-def run_all(spark: SparkSession, folder: str, ws: Workspace, clock: Callable[[], datetime] = utc_now,
+def run_all(spark: SparkSession, folder: str, ws: Workspace | Layers, clock: Callable[[], datetime] = utc_now,
             with_history: bool = True, run_at: datetime | None = None) -> GoldTables:
     """Bronze for both entities, silver for both, then gold; returns the gold tables.
 
@@ -95,6 +96,48 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return read_marts(spark, run_all(spark, folder, ws, run_at=utc_now()))
 
 
+#: The data tables of a refresh, by layer.
+LAYER_TABLES = {
+    "bronze": ("posts", "comments"),
+    "silver": tuple(f"{entity}_{part}" for entity in ("posts", "comments") for part in (CLEAN, QUARANTINE, DUPLICATES)),
+    "gold": ("user_activity", "comments_per_post", "user_engagement"),
+}
+
+
+def refresh_layers(spark: SparkSession, folder: str, layers: Layers = Layers()) -> DataFrame:
+    """A whole refresh into the given schemas; returns ``layer, table_name, row_count`` of its data tables.
+
+    Bronze starts as a copy of the landed history. If no landed response holds
+    a record, the run fails before it writes any data table.
+    """
+    layers.create(spark)
+    audit = AuditLog(spark, layers.table("audit_log"))
+    sources = bronze.load_sources(spark, folder)
+    with audit.failures("bronze", "api_responses"):
+        responses = bronze.with_source(spark, landing.api_responses(spark, folder), sources)
+        bronze.require_records(bronze.classified_all(spark, folder, sources, responses))
+        for entity, landed_table in (("posts", landing.POST_VERSIONS), ("comments", landing.COMMENT_VERSIONS)):
+            if not spark.catalog.tableExists(layers.table(f"bronze_{entity}")):
+                tables.append_evolving(landing.read_landed(spark, folder, landed_table), layers.table(f"bronze_{entity}"),
+                                       [bronze.BRONZE_PARTITION])
+    run_all(spark, folder, layers, with_history=False)
+    counts = [spark.read.table(f"`{layers.catalog}`.`{getattr(layers, layer)}`.`{name}`")
+              .agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+              for layer, names in LAYER_TABLES.items() for name in names]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def named_layers_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """A whole refresh into fresh schemas of the session's catalog, with the rows of every data table."""
+    run = uuid.uuid4().hex[:12]
+    layers = Layers(spark.catalog.currentCatalog(), f"bronze_{run}", f"silver_{run}", f"gold_{run}")
+    return refresh_layers(spark, folder, layers)
+
+
 def stage_audit_records(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows one full bronze, silver and gold refresh appends."""
     ws = new_workspace(spark, "audited_refresh")
@@ -115,13 +158,12 @@ def config_refresh(spark: SparkSession, folder: str, ws: Workspace,
     """
     audit = AuditLog(spark, ws.table("audit_log"), clock)
     sources = bronze.load_sources(spark, folder)
-    responses = bronze.landed(spark, folder, sources)
     results = []
     for s in sorted((s for s in sources if s.enabled), key=lambda s: s.source_id):
         fields = payloads.SourceFields(s.entity, {s.source_id: payloads.declared_fields(s.declared_schema)}
                                        if s.declared_schema else {})
         kept = [f.name for f in (fields.by_source.get(s.source_id) or fields.default)]
-        mine = payloads.classify(responses.filter(F.col("source_id") == s.source_id), fields)
+        mine = payloads.classify(bronze.landed_by(spark, folder, s), fields)
         prefix = f"{s.target_table}_{s.source_id}"
         table = ws.table(f"bronze_{prefix}")
         with audit.stage("bronze", s.target_table) as run:
@@ -147,13 +189,12 @@ def config_driven_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def source_routing(spark: SparkSession, folder: str) -> DataFrame:
     """The routing of every enabled source's rows, lazily, without writing (used to check the refresh)."""
     sources = bronze.load_sources(spark, folder)
-    responses = bronze.landed(spark, folder, sources)
     parts = []
     for s in sorted((s for s in sources if s.enabled), key=lambda s: s.source_id):
         fields = payloads.SourceFields(s.entity, {s.source_id: payloads.declared_fields(s.declared_schema)}
                                        if s.declared_schema else {})
         kept = [f.name for f in (fields.by_source.get(s.source_id) or fields.default)]
-        mine = payloads.classify(responses.filter(F.col("source_id") == s.source_id), fields)
+        mine = payloads.classify(bronze.landed_by(spark, folder, s), fields)
         rows = bronze.bronze_rows(mine, fields).select(*kept, *INGESTION_COLUMNS)
         routed = _source_routing(rows, s.key_columns, kept, s.required_columns)
         parts.append(routed.groupBy().agg(

@@ -77,17 +77,24 @@ class AuditLog:
         runs.select(*AUDIT_SCHEMA.names).write.insertInto(self.table)
 
     @contextmanager
-    def stage(self, layer: str, table_name: str):
-        """Time a stage; the body sets ``run.count``. Logs SUCCESS after it, FAILED on error."""
-        run = StageRun(start=self.clock())
+    def failures(self, layer: str, table_name: str):
+        """Log FAILED with the cause if the body breaks, and raise the error again."""
+        start = self.clock()
         try:
-            yield run
+            yield
         except Exception as exc:
             end = self.clock()
             try:
-                self.record(layer, table_name, FAILED, run.start, end, None, _describe(exc))
+                self.record(layer, table_name, FAILED, start, end, None, _describe(exc))
             finally:
                 raise exc
+
+    @contextmanager
+    def stage(self, layer: str, table_name: str):
+        """Time a stage; the body sets ``run.count``. Logs SUCCESS after it, FAILED on error."""
+        run = StageRun(start=self.clock())
+        with self.failures(layer, table_name):
+            yield run
         end = self.clock()
         self.record(layer, table_name, SUCCESS, run.start, end, run.count, "")
 

@@ -158,6 +158,12 @@ class SourceFields:
             return cond
         return self._per_source(build)
 
+    def holds(self, record: Column, field: Field) -> Column:
+        """Whether the record has the field and its source keeps it."""
+        def build(fields: Iterable[Field]) -> Column:
+            return field_value(record, field.name).isNotNull() if field.name in {f.name for f in fields} else F.lit(False)
+        return self._per_source(build)
+
     def value(self, record: Column, field: Field) -> Column:
         """The field's typed value for sources that keep it, NULL for the others."""
         def build(fields: Iterable[Field]) -> Column:

@@ -47,6 +47,30 @@ class Workspace:
         return self.spark.catalog.tableExists(name, self.database)
 
 
+@dataclass(frozen=True)
+class Layers:
+    """One catalog with a schema for each layer, for jobs that keep their tables under names of the user's choice.
+
+    Silver and gold hold their data tables; the bronze schema also holds the run log and the ingest ledgers.
+    """
+
+    catalog: str = "logs"
+    bronze: str = "bronze"
+    silver: str = "silver"
+    gold: str = "gold"
+
+    def create(self, spark: SparkSession) -> None:
+        for schema in (self.bronze, self.silver, self.gold):
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.catalog}`.`{schema}`")
+
+    def table(self, name: str) -> str:
+        if name in ("user_activity", "comments_per_post", "user_engagement"):
+            return f"`{self.catalog}`.`{self.gold}`.`{name}`"
+        if name.endswith(("_clean", "_quarantine", "_duplicates")):
+            return f"`{self.catalog}`.`{self.silver}`.`{name}`"
+        return f"`{self.catalog}`.`{self.bronze}`.`{name.removeprefix('bronze_')}`"
+
+
 def new_workspace(spark: SparkSession, label: str) -> Workspace:
     """Create a fresh database for one run of a job, under the shared folder."""
     run = uuid.uuid4().hex[:12]

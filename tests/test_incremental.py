@@ -35,7 +35,7 @@ def test_upsert_twice_is_idempotent(spark, sf001, entity):
     ws = new_workspace(spark, "idempotence")
     bronze = entity.bronze(spark, sf001)
     cutoff = F.lit(incremental.CUTOFF)
-    state = incremental.CleanState.in_workspace(ws, entity, buckets=8)
+    state = incremental.CleanState.in_workspace(ws, entity)
     incremental.build_state(bronze.filter(F.col("ingestion_time") < cutoff), state)
     changes = bronze.filter((F.col("ingestion_time") >= cutoff) | F.col("ingestion_time").isNull())
     incremental.upsert(spark, state, changes)
