@@ -51,14 +51,18 @@ def word_hashes(data: bytes, separators: np.ndarray = WHITESPACE) -> tuple[np.nd
     return starts, ends, mixed((sums[ends] - sums[starts]) * down[starts])
 
 
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = WORD_BASES[0]) -> np.ndarray:
+    """The hash of the words from each start up to its end (exclusive)."""
+    up, down = powers(base, len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:-1], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
 def ngram_hashes(words: np.ndarray, n: int, base: int = WORD_BASES[0]) -> np.ndarray:
     """The hash of each run of ``n`` words; empty if there are fewer."""
-    if len(words) < n:
-        return np.zeros(0, np.uint64)
-    up, down = powers(base, len(words))
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * up, out=sums[1:])
-    return mixed((sums[n:] - sums[:-n]) * down[: len(words) - n + 1])
+    starts = np.arange(max(0, len(words) - n + 1))
+    return span_hashes(words, starts, starts + n, base)
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
