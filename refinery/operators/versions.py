@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.columns import col, sortable
+from refinery.sources.workspace import shared_dir
 
 TIME = "ingestion_time"
 DATE = "ingestion_date"
@@ -135,6 +136,7 @@ def _rank_heavy(group: DataFrame, order: VersionOrder, rank_col: str) -> DataFra
     hold at most partitions + keys rows, a bound set by the plan. The indexed
     rows are checkpointed so that both uses see the same assignment.
     """
+    shared_dir(group.sparkSession)
     keys = list(order.keys)
     cols = group.columns
     salt = F.xxhash64(*[col(c) for c in cols], F.spark_partition_id())
@@ -164,6 +166,7 @@ def min_above(df: DataFrame, order: VersionOrder, value: str, out: str,
     within each (partition, key) and combine it with the minimum of the same
     key in earlier partitions (a frame of at most partitions + keys rows).
     """
+    shared_dir(df.sparkSession)
     keys = list(order.keys)
     light, heavy_rows = _split_heavy(df, keys, heavy)
     above = Window.partitionBy(*[col(k) for k in keys]).orderBy(*order.columns(df)).rowsBetween(

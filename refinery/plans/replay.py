@@ -82,8 +82,8 @@ def daily_backfill_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     Writes each day's clean snapshot as its own dated partition.
     """
     bronze = POSTS.bronze(spark, folder)
-    iv = intervals(bronze, POSTS)
-    first, last = _calendar_bounds(iv)
+    iv = intervals(bronze, POSTS).checkpoint()
+    first, last = _calendar_bounds(bronze)
     ws = new_workspace(spark, "backfill")
     start, end = _latest_days(first, last)
     snapshots = (iv.filter(F.col("valid") & (start <= end))
@@ -97,8 +97,8 @@ def daily_backfill_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_silver_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Final sizes of the silver post tables after one run per day, with the silver write modes (clean overwritten, rejects appended)."""
     bronze = POSTS.bronze(spark, folder)
-    iv = intervals(bronze, POSTS)
-    first, last = _calendar_bounds(iv)
+    iv = intervals(bronze, POSTS).checkpoint()
+    first, last = _calendar_bounds(bronze)
     ws = new_workspace(spark, "replay")
     start, end = _latest_days(first, last)
     cols = bronze.columns

@@ -112,13 +112,13 @@ def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     for entity in ENTITIES:
         df = entity.bronze(spark, folder)
         q = split_versions(df, entity.keys, entity.payload).filter(F.col(ROUTE) == QUARANTINE)
-        failing = F.filter(F.array(*[F.when(col(c).isNull(), F.lit(c)) for c in entity.payload]),
-                           lambda x: x.isNotNull())
-        per_col = (q.select(F.explode(failing).alias("column_name"))
-                   .groupBy("column_name").agg(F.count(F.lit(1)).alias("rows")))
-        total = q.agg(F.count(F.lit(1))).scalar()
-        parts.append(per_col.select(F.lit(entity.name).alias("entity"), "column_name", "rows",
-                                    (F.col("rows") / total).alias("share")))
+        counts = q.agg(F.count(F.lit(1)).alias("_total"),
+                       *[F.count(F.when(col(c).isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(entity.payload)])
+        per_col = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("rows"))
+                                      for i, c in enumerate(entity.payload)]))
+        parts.append(counts.select("_total", per_col.alias("p")).filter(F.col("p.rows") > 0)
+                     .select(F.lit(entity.name).alias("entity"), "p.column_name", "p.rows",
+                             (F.col("p.rows") / F.col("_total")).alias("share")))
     return parts[0].unionByName(parts[1])
 
 
@@ -291,9 +291,9 @@ def content_duplicate_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of clean comments repeating one content under different ids on the same post."""
     comments = clean_comments(spark, folder)
     groups = comments.groupBy("postId", normalized("email").alias("_email"), "name", "body").agg(
-        F.min("id").alias("first_id"), F.sort_array(F.collect_set("id")).alias("ids"),
-        F.count_distinct("id").alias("copies"))
-    return groups.filter(F.col("copies") >= 2).select("first_id", "postId", "ids", "copies")
+        F.min("id").alias("first_id"), F.sort_array(F.collect_set("id")).alias("ids"))
+    return (groups.withColumn("copies", F.size("ids").cast("bigint")).filter(F.col("copies") >= 2)
+            .select("first_id", "postId", "ids", "copies"))
 
 
 # Expected-result SQL (DuckDB dialect) over the landed tables, used by the tests.
