@@ -1,17 +1,15 @@
 """Benchmark passages in training text, edited copies included.
 
-Each test item is sown with its rarest word n-grams, counted over the whole
-corpus: of every few neighbouring n-grams the rarest one becomes a seed, so any
-unedited stretch of a copy holds one, however often the item has leaked. Where a
-seed turns up in a document, the words around it are aligned with the item by
-Smith-Waterman, which scores inserted, dropped and replaced words. Items are
-taken in blocks of bounded size, each block held by every task, so documents
-never move.
+Every word n-gram of a test item is a seed, so an edited copy is met wherever it
+keeps as many words in a row. Around a seed that turns up in a document, the words
+are aligned with the item by Smith-Waterman, which scores inserted, dropped and
+replaced words. Stretches with too few of the item's words to reach the threshold
+are passed over. Items are taken in blocks of bounded size, each block held by
+every task, so documents never move.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +21,8 @@ from pyspark.sql import functions as F
 from refinery.llm.words import PUNCTUATION, ngram_hashes, word_hashes
 from refinery.sources.landing import read_landed
 
-#: Words in a seed, and neighbouring n-grams of which the rarest is one.
-SEED, SPACING = 4, 4
+#: Words in a seed.
+SEED = 4
 #: Scores of the alignment; an item that is copied whole has MATCH per word.
 MATCH, OTHER, GAP = 2, -1, -1
 #: Share of an item's full score from which a document counts as holding it.
@@ -51,19 +49,14 @@ def text_words(data: bytes | None) -> np.ndarray:
     return word_hashes(data or b"", PUNCTUATION)[2]
 
 
-def sow(ids: np.ndarray, words: list[np.ndarray], frequency: dict[int, int]) -> Items:
-    """Choose each item's seeds by the corpus frequency of its n-grams."""
-    seeds, items, offsets = [], [], []
-    for k, item in enumerate(words):
-        grams = ngram_hashes(item, SEED)
-        counts = np.array([frequency.get(g, 0) for g in grams.tolist()])
-        runs = range(max(1, len(grams) - SPACING + 1)) if len(grams) else []
-        chosen = sorted({lo + int(counts[lo:lo + SPACING].argmin()) for lo in runs})
-        seeds += grams[chosen].tolist()
-        items += [k] * len(chosen)
-        offsets += chosen
-    order = np.argsort(np.array(seeds, np.uint64), kind="stable")
-    return Items(ids, words, np.array(seeds, np.uint64)[order], np.array(items, int)[order], np.array(offsets, int)[order])
+def sow(ids: np.ndarray, words: list[np.ndarray]) -> Items:
+    """Items with all their n-grams as seeds."""
+    grams = [ngram_hashes(w, SEED) for w in words]
+    seeds = np.concatenate([np.zeros(0, np.uint64), *grams])
+    item = np.repeat(np.arange(len(words)), [len(g) for g in grams])
+    offset = np.concatenate([np.zeros(0, int), *(np.arange(len(g)) for g in grams)])
+    order = np.argsort(seeds, kind="stable")
+    return Items(ids, words, seeds[order], item[order], offset[order])
 
 
 def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int]:
@@ -97,6 +90,9 @@ def overlaps(text: np.ndarray, items: Items, threshold: float) -> list[tuple[int
                 continue  # the last stretch covered it
             first, reached = max(0, begin - slack), begin + slack // 2
             part = text[first:reached + len(item) + slack]
+            most = np.isin(item, part).sum() / len(item)  # the score if all these words match
+            if most < threshold or most <= best[0]:
+                continue
             score, end = align(part, item)
             if score / (MATCH * len(item)) > best[0]:
                 back, length = align(part[:end][::-1], item[::-1])
@@ -106,20 +102,6 @@ def overlaps(text: np.ndarray, items: Items, threshold: float) -> list[tuple[int
     return found
 
 
-def count_grams(known: Broadcast):
-    """The task that counts how often its documents hold each of the known n-grams."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(known.value), np.int64)
-        for batch in batches:
-            for text in batch["data"]:
-                seen = ngram_hashes(text_words(text), SEED)
-                at = np.minimum(np.searchsorted(known.value, seen), len(known.value) - 1)
-                np.add.at(total, at[known.value[at] == seen], 1)
-        met = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": met, "n": total[met]})
-    return run
-
-
 def finder(sown: Broadcast, threshold: float):
     """The function that lists the overlaps of each text with a block of items."""
     @F.pandas_udf(OVERLAPS)
@@ -144,15 +126,7 @@ def mark_overlaps(docs: DataFrame, benchmark: DataFrame, threshold: float = THRE
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toPandas()
         words = [text_words(t) for t in own["data"]]
-        grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *(ngram_hashes(w, SEED) for w in words)]))
-        if not len(grams):
-            continue
-        known = spark.sparkContext.broadcast(grams)
-
-        counts = (docs.select(data.alias("data")).mapInPandas(count_grams(known), "gram bigint, n bigint")
-                  .groupBy("gram").agg(F.sum("n").alias("n")).toPandas())
-        frequency = dict(zip(grams[counts["gram"].to_numpy(int)].tolist(), counts["n"].tolist()))
-        sown = spark.sparkContext.broadcast(sow(own["item_id"].to_numpy(), words, frequency))
+        sown = spark.sparkContext.broadcast(sow(own["item_id"].to_numpy(), words))
         columns.append(finder(sown, threshold)(data))
     return docs.withColumn("overlaps", F.concat(*columns) if columns else F.array().cast(OVERLAPS))
 

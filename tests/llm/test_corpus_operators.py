@@ -133,6 +133,16 @@ def test_benchmark_copies(spark):
     assert benchmark_overlap.mark_overlaps(docs, bench.limit(0)).filter("size(overlaps) > 0").count() == 0
 
 
+@pytest.mark.parametrize("every", [5, 6])
+def test_benchmark_copies_with_many_replaced_words(spark, every):
+    item = prose(16, 40)
+    edited = [f"other{k}" if k % every == every - 1 else w for k, w in enumerate(item)]
+    docs = frame(spark, [(1, " ".join(prose(17, 50) + edited + prose(18, 50))), (2, " ".join(prose(19, 200)))])
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = {r["doc_id"]: r["overlaps"] for r in benchmark_overlap.mark_overlaps(docs, bench).collect()}
+    assert [o["item_id"] for o in found[1]] == [1] and found[2] == []
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(5)
     points = np.concatenate([rng.normal(size=(1500, 8)), np.repeat(rng.normal(size=(1, 8)), 300, axis=0)])
