@@ -5,8 +5,9 @@ lists of even size. Vectors near a boundary are posted to several lists. The
 centroids form a small neighbour graph that every task holds: a walk on it finds
 the nearest centroid, and from there all centroids within a ratio of that
 distance. A query reads just these lists, so one inside a dense cluster reads few
-and one between clusters reads many. Lists that outgrow a task, for instance
-through thousands of equal vectors, are dealt over blocks.
+and one between clusters reads many. A query that finds too few vectors there,
+such as an outlier with a list of its own, reads further lists. Lists that outgrow
+a task, for instance through thousands of equal vectors, are dealt over blocks.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.folds import share
 from refinery.sources.landing import read_landed
+from refinery.sources.workspace import shared_dir
 
 #: About so many vectors shape the lists; every vector is posted.
 SAMPLE = 20_000
@@ -112,7 +114,7 @@ def post(lists: Broadcast, query_blocks: int):
             for lo in range(0, len(batch), 1000):
                 part = batch.iloc[lo:lo + 1000]
                 near = lists_near(np.stack(part["embedding"]), lists.value, POSTING_RATIO)
-                nearest = np.argsort(near, axis=1)[:, :COPIES]
+                nearest = np.argsort(near, axis=1, kind="stable")[:, :COPIES]
                 p, c = np.nonzero(np.isfinite(np.take_along_axis(near, nearest, axis=1)))
                 own = part.iloc[p].assign(list=nearest[p, c])
                 own["block"] = own["vec_id"] // 7 % lists.value.blocks[own["list"]]
@@ -121,13 +123,36 @@ def post(lists: Broadcast, query_blocks: int):
     return run
 
 
-def probe(lists: Broadcast, query_blocks: int):
-    """Send each query to all blocks of the lists it reads."""
+def count_nearest(lists: Broadcast):
+    """The task that counts for each list the vectors that are nearest to it."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(lists.value.centroids), np.int64)
+        for batch in batches:
+            for lo in range(0, len(batch), 1000):
+                near = lists_near(np.stack(batch["embedding"].iloc[lo:lo + 1000]), lists.value, POSTING_RATIO)
+                total += np.bincount(near.argmin(axis=1), minlength=len(total))
+        yield pd.DataFrame({"list": np.arange(len(total)), "n": total})
+    return run
+
+
+def lists_for(points: np.ndarray, lists: Lists, held: np.ndarray, k: int) -> np.ndarray:
+    """Distances to the nearest centroids whose lists hold more than ``k`` vectors together, and to all within PROBE_RATIO of the last of these."""
+    away = np.stack([np.sqrt(((points - c) ** 2).sum(axis=1)) for c in lists.centroids], axis=1)
+    order = np.argsort(away, axis=1)
+    missing = (np.cumsum(held[order], axis=1) <= k).sum(axis=1, keepdims=True)
+    last = np.take_along_axis(order, np.minimum(missing, len(held) - 1), axis=1)
+    return np.where(away <= PROBE_RATIO * np.take_along_axis(away, last, axis=1) + 1e-12, away, np.inf)
+
+
+def probe(lists: Broadcast, query_blocks: int, held: np.ndarray | None = None, k: int = 0):
+    """Send each query to all blocks of the lists it reads; with ``held``, vectors by list, to lists that hold ``k`` others."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lo in range(0, len(batch), 1000):
                 part = batch.iloc[lo:lo + 1000]
-                p, c = np.nonzero(np.isfinite(lists_near(np.stack(part["embedding"]), lists.value, PROBE_RATIO)))
+                points = np.stack(part["embedding"])
+                near = lists_near(points, lists.value, PROBE_RATIO) if held is None else lists_for(points, lists.value, held, k)
+                p, c = np.nonzero(np.isfinite(near))
                 times = lists.value.blocks[c]
                 own = part.iloc[np.repeat(p, times)].assign(list=np.repeat(c, times))
                 own["block"] = np.concatenate([np.zeros(0, int), *(np.arange(t) for t in times)])
@@ -179,11 +204,28 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, sample: int = SAM
 
     key, columns = ["list", "block", "query_block"], "vec_id bigint, embedding array<double>, list int, block int, query_block int"
     posted = usable.mapInPandas(post(lists, query_blocks), columns)
-    asked = usable.filter(is_query).mapInPandas(probe(lists, query_blocks), columns)
-    found = (asked.groupBy(key).cogroup(posted.groupBy(key))
-             .applyInPandas(closest(k), "query_id bigint, vec_id bigint, score double").dropDuplicates(["query_id", "vec_id"]))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def search(queries: DataFrame, *reach) -> DataFrame:
+        return (queries.mapInPandas(probe(lists, query_blocks, *reach), columns).groupBy(key).cogroup(posted.groupBy(key))
+                .applyInPandas(closest(k), "query_id bigint, vec_id bigint, score double"))
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return (found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order))
+                .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+
+    if len(lists.value.centroids) == 1:
+        return ranked(search(usable.filter(is_query)))
+    shared_dir(vectors.sparkSession)
+    queries = usable.filter(is_query).checkpoint()
+    first = ranked(search(queries)).checkpoint()
+    served = first.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = queries.join(served, "vec_id", "left_anti").select("vec_id", "embedding").checkpoint()
+    if short.isEmpty():
+        return first
+    counts = usable.mapInPandas(count_nearest(lists), "list int, n bigint").groupBy("list").agg(F.sum("n").alias("n"))
+    held = counts.orderBy("list").toPandas()["n"].to_numpy()
+    return ranked(first.select("query_id", "vec_id", "score").union(search(short, held, k)))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

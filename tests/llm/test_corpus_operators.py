@@ -159,6 +159,20 @@ def test_nearest_vectors_recall(spark):
     assert hits / 180 >= 0.9 and got[1700] == list(range(1500, 1510))
 
 
+def test_isolated_vectors_find_neighbours(spark):
+    rng = np.random.default_rng(6)
+    points = np.concatenate([rng.normal(size=(1500, 8)), np.full((1, 8), 900.0), np.repeat([[-700.0] * 4 + [300.0] * 4], 3, axis=0)])
+    table = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    got = {}
+    for r in nearest_vectors.nearest(table, F.col("vec_id") >= 1499).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    for q in range(1500, 1504):
+        away = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        away[q] = np.inf
+        assert got[q] == np.lexsort((np.arange(1504), away))[:10].tolist()
+    assert len(got[1499]) == 10
+
+
 def test_personal_data_patterns(spark):
     # Addresses and numbers are made up for the test.
     text = "é write a.b@c.example.org or _x@y.zz_k@l.mm, host 10.1.2.3 not 10.1.2.300, card 4111 1111 1111 1111, call +1 (555) 010-1234."
