@@ -90,7 +90,8 @@ def test_packing_round_trip():
 def test_token_files_match_the_tokenizer(spark, texts):
     from tokenizers import Tokenizer
 
-    odd = texts + [(20, "Don't<|endoftext|>stop... Größe,,\tÉté naïve 1234 \U0001F600 x"), (21, " \n ")]
+    odd = texts + [(20, "Don't<|endoftext|>stop... Größe,,\tÉté naïve 1234 \U0001F600 x"), (21, " \n "),
+                   (22, "cafe\u0301 \u0130stanbul cafe\u0301, x")]
     plain, start, expected = Tokenizer.from_file(token_files.tokenizer_path()), 0, []
     for i, t in sorted(odd, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
         ids = plain.encode(t or "", add_special_tokens=False).ids + [1]
