@@ -40,12 +40,11 @@ SENSITIVE_NAMES = {
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|none|null|true|false|changeme|example|your[-_ ].*|<.*>|\$\{?.*\}?|%.*%)$")
 #: A literal is reported from this product of name and randomness on.
 LEAST_SCORE = 0.35
-#: Rounds in which names take over the literals of the names assigned to them.
-PROPAGATIONS = 8
 
-NAME = r"[A-Za-z_][A-Za-z0-9_.-]{0,79}"
-PIECE = rf"""(?:"[^"\n]{{0,4096}}"|'[^'\n]{{0,4096}}'|{NAME})"""
-ASSIGNMENT = re.compile(rf"""(?<![A-Za-z0-9_.-])["']?({NAME})["']?[ \t]*(?::=|=>|[:=])[ \t]*({PIECE}(?:[ \t]*\+[ \t]*{PIECE}){{0,15}})""")
+# Possessive repeats keep the search linear in texts of any length.
+NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
+PIECE = rf"""(?:"[^"\n]*+"|'[^'\n]*+'|{NAME})"""
+ASSIGNMENT = re.compile(rf"""(?<![A-Za-z0-9_.-])["']?({NAME})["']?[ \t]*+(?::=|=>|[:=])[ \t]*+({PIECE}(?:[ \t]*+\+[ \t]*+{PIECE})*+)""")
 PIECES = re.compile(PIECE)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
@@ -86,12 +85,14 @@ def literal_spans(text: str) -> list[tuple[str, int, int]]:
             else:
                 sources.setdefault(target, set()).add(piece.group())
     weights = {n: name_weight(n) for n in {*literals, *sources}}
-    for _ in range(PROPAGATIONS):
-        raised = [(s, weights[n]) for n, own in sources.items() for s in own if s in weights and weights[s] < weights[n]]
-        if not raised:
-            break
-        for name, weight in raised:
-            weights[name] = max(weights[name], weight)
+    for name in sorted(weights, key=weights.get, reverse=True):
+        raised = [name]
+        while raised:
+            own = raised.pop()
+            for source in sources.get(own, ()):
+                if weights.get(source, 1.0) < weights[own]:
+                    weights[source] = weights[own]
+                    raised.append(source)
     return [(LITERAL, a, b) for n, spans in literals.items() if weights[n] for a, b in spans
             if weights[n] * randomness(text[a:b]) >= LEAST_SCORE]
 

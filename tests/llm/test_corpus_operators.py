@@ -193,6 +193,19 @@ def test_secrets_follow_assignments(spark):
     assert rows[1]["secrets"]["spans"] == []
 
 
+def found_literals(text: str) -> list[str]:
+    return [text[a:b] for _, a, b in sorted(secrets.literal_spans(text))]
+
+
+def test_secrets_of_any_length():
+    # Credentials are made up for the test.
+    key, chain = "aZ9+kd82jKQm1Lw/" * 400, "".join(f"n{k + 1} = n{k}\n" for k in range(30))
+    assert found_literals(f'private_key = "{key}"') == [key]
+    assert found_literals("a" * 90 + '_pwd = "aZ9kd82jKQm1Lw"') == ["aZ9kd82jKQm1Lw"]
+    assert len(found_literals("pwd = " + " + ".join(f'"aZ9kd82jKQm1L{k:02}"' for k in range(20)))) == 20
+    assert found_literals(f'n0 = "aZ9kd82jKQm1Lw"\n{chain}pwd = n30') == ["aZ9kd82jKQm1Lw"]
+
+
 def test_mixing_meets_targets(spark):
     rows = [(k, " ".join(["the", "of"] * 10 + prose(k, 20)), "en") for k in range(300)]
     rows += [(k, " ".join(["der", "und"] * 10 + prose(k, 20)), "de") for k in range(300, 400)] + [(None, None, None), (401, "", "en")]
