@@ -3,7 +3,7 @@
 Three patterns find what secrets look like: a value assigned to a telling name,
 an access key id, a long hexadecimal run. An assignment-aware lexer then reads
 ``name = literal`` pairs in the syntaxes of programs and configuration files,
-follows names that are assigned from other names or joined from pieces, and
+where literals may go without quotes, follows names that are assigned from other names or joined from pieces, and
 scores each literal by how sensitive its target name is and how random it looks.
 That finds secrets whose own name says nothing (``x = "..."; db_password = x``).
 """
@@ -44,8 +44,12 @@ LEAST_SCORE = 0.35
 # Possessive repeats keep the search linear in texts of any length.
 NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
 PIECE = rf"""(?:"[^"\n]*+"|'[^'\n]*+'|{NAME})"""
-ASSIGNMENT = re.compile(rf"""(?<![A-Za-z0-9_.-])["']?({NAME})["']?[ \t]*+(?::=|=>|[:=])[ \t]*+({PIECE}(?:[ \t]*+\+[ \t]*+{PIECE})*+)""")
+TARGET = re.compile(rf"""(?<![A-Za-z0-9_.-])["']?({NAME})["']?[ \t]*+(?::=|=>|[:=])[ \t]*+""")
+JOINED = re.compile(rf"{PIECE}(?:[ \t]*+\+[ \t]*+{PIECE})*+")
 PIECES = re.compile(PIECE)
+#: A value without quotes; a second sign makes a comparison, parentheses after a name a call.
+BARE = re.compile(rf"""(?![=~>]|{NAME}\([^()\n]*+[()])[^\s"'`]""")
+RUN = re.compile(r"""[^\s"'`]*+""")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
 
@@ -73,26 +77,54 @@ def randomness(literal: str) -> float:
     return min(1.0, entropy / 4) * min(1.0, n / 12) * (0.4 + 0.2 * min(kinds, 3))
 
 
+def bare_end(text: str, start: int, end: int) -> int:
+    """Where a value without quotes ends: before separators, and before brackets that close something around it."""
+    while end > start and (text[end - 1] in ",;" or text[end - 1] in ")]}>" and text.find("([{<"[")]}>".index(text[end - 1])], start, end) < 0):
+        end -= 1
+    return end
+
+
 def literal_spans(text: str) -> list[tuple[str, int, int]]:
-    """Spans of the literals that reach a sensitive name, directly, through other names or as pieces of a whole."""
+    """Spans of the literals that reach a sensitive name, directly, through other names or as pieces of a whole.
+
+    A value without quotes is a literal unless the text assigns something to a name in it.
+    """
     literals: dict[str, list[tuple[int, int]]] = {}
+    bare: list[tuple[str, int, int, list[str]]] = []
     sources: dict[str, set[str]] = {}
-    for m in ASSIGNMENT.finditer(text):
-        target = m.group(1)
-        for piece in PIECES.finditer(text, m.start(2), m.end(2)):
+    weights: dict[str, float] = {}
+    at = stop = 0
+    while m := TARGET.search(text, at):
+        target, at = m.group(1), m.end()
+        value, names = JOINED.match(text, at), []
+        for piece in PIECES.finditer(text, at, value.end()) if value else ():
             if piece.group()[0] in "\"'":
                 literals.setdefault(target, []).append((piece.start() + 1, piece.end() - 1))
             else:
-                sources.setdefault(target, set()).add(piece.group())
-    weights = {n: name_weight(n) for n in {*literals, *sources}}
+                names.append(piece.group())
+        plain = BARE.match(text, at)
+        if not value and not plain:
+            continue
+        weights.setdefault(target, name_weight(target))
+        sources.setdefault(target, set()).update(names)
+        if plain and at >= stop:
+            stop = RUN.match(text, at).end()
+        if plain and text[stop:stop + 1] not in ('"', "'", "`") and (not value or value.end() <= stop):
+            bare.append((target, at, stop, names))
+            at = stop if weights[target] else at  # the value of a name that tells nothing may hold assignments itself
+        elif value:
+            at = value.end()
     for name in sorted(weights, key=weights.get, reverse=True):
         raised = [name]
         while raised:
             own = raised.pop()
-            for source in sources.get(own, ()):
+            for source in sources[own]:
                 if weights.get(source, 1.0) < weights[own]:
                     weights[source] = weights[own]
                     raised.append(source)
+    for target, start, end, names in bare:
+        if weights[target] and not any(n in weights for n in names):
+            literals.setdefault(target, []).append((start, bare_end(text, start, end)))
     return [(LITERAL, a, b) for n, spans in literals.items() if weights[n] for a, b in spans
             if weights[n] * randomness(text[a:b]) >= LEAST_SCORE]
 
@@ -112,9 +144,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         out = []
         for text in texts:
             found = pattern_spans(text or "")
-            extra = []
-            if text and ('"' in text or "'" in text):
-                extra = [x for x in set(literal_spans(text)) if not any(x[1] < b and a < x[2] for _, a, b in found)]
+            extra = [x for x in set(literal_spans(text or "")) if not any(x[1] < b and a < x[2] for _, a, b in found)]
             rows = [[dict(kind=k, start=a, end=b) for k, a, b in s]
                     for s in (found, sorted(found + extra, key=lambda s: (s[1], [*PATTERNS, LITERAL].index(s[0]))))]
             out.append(rows)

@@ -197,6 +197,14 @@ def found_literals(text: str) -> list[str]:
     return [text[a:b] for _, a, b in sorted(secrets.literal_spans(text))]
 
 
+def test_secrets_without_quotes(spark):
+    # Credentials are made up for the test.
+    text = "db_pwd=Xk29aLq8Zt71\nurl: host;auth=9fQ/x2+Lm81Tz==\ncredential: 8fQk2LmZ71xT\nbase: v1\npwd: base\nauth = login(user9Name)\n"
+    assert found_literals(text) == ["Xk29aLq8Zt71", "9fQ/x2+Lm81Tz==", "8fQk2LmZ71xT"]
+    spans = secrets.find_secrets(frame(spark, [(1, text)])).first()["secrets"]["spans"]
+    assert [text[s["start"]:s["end"]] for s in spans] == found_literals(text)
+
+
 def test_secrets_of_any_length():
     # Credentials are made up for the test.
     key, chain = "aZ9+kd82jKQm1Lw/" * 400, "".join(f"n{k + 1} = n{k}\n" for k in range(30))
