@@ -48,8 +48,10 @@ END = 1
 FILE_BYTES = 64 << 20
 #: Distinct words whose ids a Python worker remembers, and texts it encodes at once.
 REMEMBERED, AT_ONCE = 500_000, 200
-#: Letters followed by punctuation other than an apostrophe.
-CLOSED = re.compile(r"([^\W\d_]+)([^\w\s']+)")
+#: Latin letters that normalising only lower-cases, which U+0130 is not, and ASCII punctuation other than an apostrophe.
+PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-&(-/:-@\[-^`{-~]*)")
+#: Byte-level models name each byte by a visible character: itself if it is one in Latin-1, else the next from U+0100 on.
+BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -118,8 +120,8 @@ class Encoder(dict):
 
     Texts are cut at spaces and line ends, so the tokenizer must drop white
     space, as word-level BPE files do. Where it also lower-cases letters and
-    parts them from punctuation, which a few samples show, words of ASCII letters
-    go to its model directly, since normalising changes nothing but their case;
+    parts them from punctuation, which a few samples show, words of plain
+    letters go to its model directly, since normalising changes nothing but their case;
     everything else takes its full path.
     """
 
@@ -130,17 +132,18 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.direct = True
-        self.direct = all(self[w] == self.full(w) for w in ("Thebq", "xylo,", "abc&&&"))
+        self.direct = all(self[w] == self.full(w) for w in ("Thebq", "xylo,", "abc&&&", "Éçan", "größe.%%%"))
 
     def full(self, word: str) -> bytes:
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        plain = self.direct and word.isascii()
-        if plain and word.isalpha():
-            ids = array("I", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
-        elif plain and (parts := CLOSED.fullmatch(word)):
+        parts = PLAIN.fullmatch(word) if self.direct else None
+        if parts and parts[2]:
             return self[parts[1]] + self[parts[2]]
+        if parts:
+            word_bytes = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(BYTE_NAMES)
+            ids = array("I", [t.id for t in self.model.tokenize(word_bytes)]).tobytes()
         else:
             ids = self.full(word)
         if len(self) < REMEMBERED:
