@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.functions.columns import normalized, utc_date
 from refinery.operators import marts
 from refinery.operators.joins import hot_keys, lookup_join
 from refinery.operators.quality import clean_rows
@@ -107,6 +108,49 @@ def comment_post_join(spark: SparkSession, folder: str) -> DataFrame:
                          "post_ingestion_time", "post_ingestion_date", "tag")
 
 
+#: Levels of the engagement cube, by Spark's grouping id of (week, tag).
+CUBE_LEVELS = {0: "week_tag", 1: "week", 2: "tag", 3: "all"}
+
+
+def engagement_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """``week, tag, postId, email, comments`` of the clean comments on clean posts.
+
+    A comment belongs to the week in which it was first seen, named by its Monday (UTC); NULL if no copy has a time.
+    """
+    bronze = COMMENTS.bronze(spark, folder)
+    first_seen = bronze.filter("id is not null").groupBy("id").agg(F.min("ingestion_time").alias("_first"))
+    comments = clean_comments(spark, folder).select("id", "postId", normalized("email").alias("email")).join(first_seen, "id")
+    posts = clean_posts(spark, folder).select(F.col("id").alias("_post"), normalized("tag").alias("tag"))
+    joined = lookup_join(comments, posts, "postId", "_post", hot_keys(bronze, "postId"))
+    week = F.date_sub(F.next_day(utc_date(F.col("_first")), "Mon"), 7)
+    return joined.groupBy(week.alias("week"), "tag", "postId", "email").agg(F.count(F.lit(1)).alias("comments"))
+
+
+def cube_engagement(facts: DataFrame) -> DataFrame:
+    """Comments, commented posts and distinct commenters by week and tag, with all subtotals.
+
+    Distinct counts don't add up, so every level counts its own; the facts are
+    already merged by post and address, which leaves little to repeat for each level.
+    """
+    sets = [[F.col("week"), F.col("tag")], [F.col("week")], [F.col("tag")], []]
+    cube = facts.groupingSets(sets, F.col("week"), F.col("tag")).agg(
+        F.grouping_id().alias("_level"), F.sum("comments").alias("comments"), F.count_distinct("postId").alias("posts"),
+        F.count_distinct("email").alias("commenters"))
+    names = F.element_at(F.create_map(*[F.lit(x) for pair in CUBE_LEVELS.items() for x in pair]), F.col("_level").cast("int"))
+    # Comments without a week count in no weekly group; no comment at all makes no total.
+    real = (F.col("comments") > 0) & (F.col("week").isNotNull() | (F.col("_level") >= 2))
+    return cube.filter(real).select(names.alias("level"), "week", "tag", "comments", "posts", "commenters")
+
+
+def engagement_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart of comments, posts and commenters by week and tag, with subtotals, written as a gold table."""
+    ws = new_workspace(spark, "engagement")
+    table = ws.table("engagement_cube")
+    with AuditLog(spark, ws.table("audit_log")).stage("gold", "engagement_cube") as run:
+        run.count = tables.replace(cube_engagement(engagement_facts(spark, folder)), table)
+    return spark.read.table(table)
+
+
 def marts_from_bronze(posts: DataFrame, comments: DataFrame, post_payload: list[str] | None = None,
                       comment_payload: list[str] | None = None) -> DataFrame:
     """Split two bronze histories keyed on ``id`` and return the three marts over their clean rows, long."""
@@ -141,3 +185,17 @@ SELECT c.id, c.postId, c.name, c.email, c.body, c.ingestion_time, c.ingestion_da
        p.ingestion_date AS post_ingestion_date, p.tag
 FROM ({CLEAN_COMMENTS_SQL}) c JOIN ({CLEAN_POSTS_SQL}) p ON c.postId = p.id
 """
+
+ENGAGEMENT_CUBE_SQL = f"""
+WITH seen AS (SELECT id, min(ingestion_time) AS first_seen FROM comment_versions GROUP BY id),
+     facts AS (SELECT CAST(date_trunc('week', timezone('UTC', first_seen)) AS DATE) AS week,
+                      lower(regexp_replace(p.tag, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')) AS tag, c.postId,
+                      lower(regexp_replace(c.email, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')) AS email
+               FROM ({CLEAN_COMMENTS_SQL}) c JOIN ({CLEAN_POSTS_SQL}) p ON c.postId = p.id JOIN seen ON seen.id = c.id)
+SELECT 'week_tag' AS level, week, tag, count(*) AS comments, count(DISTINCT postId) AS posts, count(DISTINCT email) AS commenters
+FROM facts WHERE week IS NOT NULL GROUP BY week, tag
+UNION ALL SELECT 'week', week, NULL, count(*), count(DISTINCT postId), count(DISTINCT email)
+FROM facts WHERE week IS NOT NULL GROUP BY week
+UNION ALL SELECT 'tag', NULL, tag, count(*), count(DISTINCT postId), count(DISTINCT email) FROM facts GROUP BY tag
+UNION ALL SELECT 'all', NULL, NULL, count(*), count(DISTINCT postId), count(DISTINCT email) FROM facts HAVING count(*) > 0
+"""

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.columns import changed_columns, col, utc_date
+from refinery.operators.asof import as_of_join
+from refinery.operators.joins import hot_keys
+from refinery.operators.quality import clean_rows
+from refinery.operators.versions import latest_with_keys_present, order_for
 from refinery.plans.entities import COMMENTS, ENTITIES, POSTS, Entity
+from refinery.plans.silver import CLEAN_COMMENTS_SQL, RANKED_POSTS_SQL
 
 
 def polls(df: DataFrame, entity: Entity) -> DataFrame:
@@ -77,6 +82,30 @@ def daily_churn(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def post_timeline(posts: DataFrame) -> DataFrame:
+    """The post version in force from each poll on: ``id, seen_at, title, body`` and whether the latest one reads differently.
+
+    Copies are trimmed to one for each id and poll before anything else, so no id has more rows than there were polls.
+    """
+    timed = posts.filter(F.col("ingestion_time").isNotNull())
+    order = order_for(timed, ("id", "ingestion_time"), [c for c in POSTS.payload if c != "id"])
+    seen = latest_with_keys_present(timed, order).select("id", F.col("ingestion_time").alias("seen_at"), "title", "body")
+    newest = seen.groupBy("id").agg(F.max_by(F.struct("title", "body"), "seen_at").alias("_now"))
+    differs = ~(F.col("title").eqNullSafe(F.col("_now.title")) & F.col("body").eqNullSafe(F.col("_now.body")))
+    return seen.join(newest, "id").withColumn("differs_now", differs).drop("_now")
+
+
+def comment_post_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean comment with its post's text when the comment was first seen, and whether the post has changed since."""
+    bronze = COMMENTS.bronze(spark, folder)
+    first_seen = bronze.filter("id is not null").groupBy("id").agg(F.min("ingestion_time").alias("first_seen"))
+    comments = clean_rows(bronze, COMMENTS.keys, COMMENTS.payload).select("id", "postId").join(first_seen, "id")
+    joined = as_of_join(comments, post_timeline(POSTS.bronze(spark, folder)), "postId", "id", "first_seen", "seen_at",
+                        hot_keys(bronze, "postId"), out="_post")
+    return joined.select("id", "postId", "first_seen", F.col("_post.seen_at").alias("post_seen_at"),
+                         F.col("_post.title").alias("post_title"), F.col("_post.body").alias("post_body"), "_post.differs_now")
+
+
 # Expected-result SQL (DuckDB dialect) over the landed tables, used by the tests.
 def _polls_sql(table: str, payload: list[str]) -> str:
     order = ", ".join(f"{c} ASC NULLS LAST" for c in payload)
@@ -123,3 +152,14 @@ FROM ({_polls_sql(table, payload)}) GROUP BY 2"""
 
 DAILY_CHURN_SQL = (_churn_sql("posts", "post_versions", list(POSTS.tiebreak)) + " UNION ALL "
                    + _churn_sql("comments", "comment_versions", list(COMMENTS.tiebreak)))
+
+COMMENT_POST_AS_OF_SQL = f"""
+WITH p AS ({RANKED_POSTS_SQL}),
+     c AS (SELECT c.id, c.postId, s.first_seen FROM ({CLEAN_COMMENTS_SQL}) c
+           JOIN (SELECT id, min(ingestion_time) AS first_seen FROM comment_versions GROUP BY id) s USING (id)),
+     held AS (SELECT c.id, min(p.rn) AS rn FROM c JOIN p ON p.id = c.postId AND p.ingestion_time <= c.first_seen GROUP BY c.id)
+SELECT c.id, c.postId, c.first_seen, v.ingestion_time AS post_seen_at, v.title AS post_title, v.body AS post_body,
+       CASE WHEN v.id IS NOT NULL THEN v.title IS DISTINCT FROM n.title OR v.body IS DISTINCT FROM n.body END AS differs_now
+FROM c LEFT JOIN held USING (id) LEFT JOIN p v ON v.id = c.postId AND v.rn = held.rn
+       LEFT JOIN p n ON n.id = c.postId AND n.rn = 1
+"""
