@@ -249,9 +249,8 @@ def adjust_gold(spark: SparkSession, gold: GoldState, posts: CleanState, post_di
     _apply(spark, gold.user_engagement, "userId", "comments_received", d.user_engagement)
 
 
-def gold_marts_incremental(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Gold marts built before the cutoff, then adjusted from the clean-table changes after it."""
-    ws = new_workspace(spark, "gold_incremental")
+def refresh_from(spark: SparkSession, folder: str, ws: Workspace, cutoff: datetime = CUTOFF) -> tuple[dict[str, CleanState], GoldState]:
+    """Clean tables and marts built from the rows before the cutoff, then brought up to date with only the later ones."""
     audit = AuditLog(spark, ws.table("audit_log"))
     states, diffs = {}, {}
     for entity in (POSTS, COMMENTS):
@@ -269,6 +268,12 @@ def gold_marts_incremental(spark: SparkSession, folder: str, cutoff: datetime =
     with audit.stage("gold", "gold_aggregation") as run:
         adjust_gold(spark, gold, states["posts"], diffs["posts"], diffs["comments"])
         run.count = spark.read.table(gold.user_activity).count()
+    return states, gold
+
+
+def gold_marts_incremental(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Gold marts built before the cutoff, then adjusted from the clean-table changes after it."""
+    _, gold = refresh_from(spark, folder, new_workspace(spark, "gold_incremental"), cutoff)
     return marts.long_marts(spark.read.table(gold.user_activity).drop(merge.BUCKET),
                             spark.read.table(gold.comments_per_post).drop(merge.BUCKET),
                             spark.read.table(gold.user_engagement).drop(merge.BUCKET))
