@@ -1,7 +1,8 @@
 """Readers for the landed feed tables.
 
 A landing folder holds one Parquet dataset per table: ``feed_sources``,
-``api_responses``, ``post_versions``, ``comment_versions`` and ``audit_log``.
+``api_responses``, ``post_versions``, ``comment_versions``, ``audit_log`` and
+``poll_requests``.
 Every read is lazy, so Catalyst prunes columns and pushes filters into the scan.
 """
 
@@ -14,6 +15,7 @@ API_RESPONSES = "api_responses"
 POST_VERSIONS = "post_versions"
 COMMENT_VERSIONS = "comment_versions"
 AUDIT_LOG = "audit_log"
+POLL_REQUESTS = "poll_requests"
 
 
 def landed_path(folder: str, name: str) -> str:
