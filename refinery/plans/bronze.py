@@ -77,15 +77,34 @@ def source_frame(spark: SparkSession, sources: list[Source]) -> DataFrame:
     return spark.createDataFrame([(s.source_id, s.entity, s.url, s.target_table) for s in sources], schema)
 
 
+#: Up to so many responses that landed several times are looked up in memory.
+MOST_REPEATED = 1_000_000
+
+
+def landed_once(responses: DataFrame) -> DataFrame:
+    """One row of each response; ``responses`` must be read from Parquet files.
+
+    Copies are found by id and place alone, so no body is shuffled. If there are
+    too many repeated ids to hand to every task, all rows are shuffled by id.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    copies = (responses.select("response_id", place.alias("_kept")).groupBy("response_id")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_kept").alias("_kept")).filter("_n > 1").drop("_n").persist())
+    if copies.count() > MOST_REPEATED:
+        return responses.dropDuplicates(["response_id"])
+    placed = responses.select("*", place.alias("_place")).join(F.broadcast(copies), "response_id", "left")
+    return placed.filter(F.col("_kept").isNull() | (F.col("_kept") == F.col("_place"))).select(*responses.columns)
+
+
 def landed(spark: SparkSession, folder: str, sources: list[Source]) -> DataFrame:
     """Distinct landed responses with their source's entity and target table."""
-    return with_source(spark, landing.api_responses(spark, folder).dropDuplicates(["response_id"]), sources)
+    return with_source(spark, landed_once(landing.api_responses(spark, folder)), sources)
 
 
 def landed_by(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """Distinct landed responses of one source; those of the others are left out before bodies are shuffled."""
+    """Distinct landed responses of one source; those of the others are left out first."""
     mine = landing.api_responses(spark, folder).filter(F.col("source_id") == source.source_id)
-    return with_source(spark, mine.dropDuplicates(["response_id"]), [source])
+    return with_source(spark, landed_once(mine), [source])
 
 
 def with_source(spark: SparkSession, responses: DataFrame, sources: list[Source]) -> DataFrame:

@@ -158,12 +158,22 @@ def config_refresh(spark: SparkSession, folder: str, ws: Workspace,
     """
     audit = AuditLog(spark, ws.table("audit_log"), clock)
     sources = bronze.load_sources(spark, folder)
+    # One parse of every landed response, shared by all sources.
+    responses = bronze.classified_all(spark, folder, sources).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _refresh_sources(spark, sources, responses, ws, audit, clock)
+    finally:
+        responses.unpersist()
+
+
+def _refresh_sources(spark: SparkSession, sources: list[bronze.Source], responses: DataFrame, ws: Workspace, audit: AuditLog,
+                     clock: Callable[[], datetime]) -> DataFrame:
     results = []
     for s in sorted((s for s in sources if s.enabled), key=lambda s: s.source_id):
         fields = payloads.SourceFields(s.entity, {s.source_id: payloads.declared_fields(s.declared_schema)}
                                        if s.declared_schema else {})
         kept = [f.name for f in (fields.by_source.get(s.source_id) or fields.default)]
-        mine = payloads.classify(bronze.landed_by(spark, folder, s), fields)
+        mine = responses.filter(F.col("source_id") == s.source_id)
         prefix = f"{s.target_table}_{s.source_id}"
         table = ws.table(f"bronze_{prefix}")
         with audit.stage("bronze", s.target_table) as run:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refinery.sources.payloads import accept_repeated_keys
+
 FEED_SOURCES = "feed_sources"
 API_RESPONSES = "api_responses"
 POST_VERSIONS = "post_versions"
@@ -36,6 +38,7 @@ def comment_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def api_responses(spark: SparkSession, folder: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return read_landed(spark, folder, API_RESPONSES)
 
 

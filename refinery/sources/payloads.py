@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,6 +97,11 @@ def typed(v: Column, dtype: T.DataType, strict: bool = True) -> Column:
     return getter(v, "$", dtype.simpleString())
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read objects that name a key twice, which is valid JSON; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def whole_json(body: Column) -> Column:
     """The body as VARIANT; NULL unless it is one JSON value and nothing follows it.
 
@@ -179,6 +184,7 @@ def classify(responses: DataFrame, fields: SourceFields) -> DataFrame:
 
     Adds ``_records`` (ARRAY<VARIANT>), ``outcome``, ``records`` and ``cause``.
     """
+    accept_repeated_keys(responses.sparkSession)
     recs = records_of(F.col("body"))
     staged = responses.withColumn("_records", F.when(F.col("status") == 200, recs))
     all_fit = F.forall(F.col("_records"), lambda r: fields.record_fits(r))

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from refinery.plans.fetch import feed_requests, poll_all
-from refinery.sources.payloads import records_of
+from refinery.sources.payloads import SourceFields, classify, records, records_of
 from refinery.sources.workspace import new_workspace
 from refinery.streaming.jobs import stream_distinct_versions
 
@@ -49,3 +49,48 @@ def test_streams_read_folders_and_keep_rows_a_microsecond_apart(spark, tmp_path)
     path = os.path.join(str(tmp_path), "post_versions.parquet")
     spark.createDataFrame(rows, "id bigint, ingestion_time timestamp").repartition(3).write.parquet(path)
     assert stream_distinct_versions(spark, str(tmp_path)).count() == 2
+
+
+def made_up_long_feed(url, timeout):
+    # A made-up endpoint of 300 pages, some of which never answer, with a query of its own.
+    assert url.startswith("http://feed.invalid/p?kind=a%20b&page=")
+    page = int(url.split("page=")[1].split("&")[0])
+    if page in (0, 7, 150, 151):
+        raise TimeoutError("read timed out")
+    return 200, json.dumps([{"id": page}] if page < 300 else [])
+
+
+def test_pages_are_searched_in_rounds_of_doubling_size(spark):
+    first = spark.createDataFrame([(1, "http://feed.invalid/p?kind=a%20b&page=0"), (2, "http://feed.invalid/p?kind=a%20b&page=150")], "source_id bigint, url string")
+    landed = poll_all(spark, first, new_workspace(spark, "long_feed").table("landed"), made_up_long_feed)
+    pages = landed.filter("status = 200 and body <> '[]'").groupBy("source_id").agg(F.count_distinct("url")).collect()
+    assert {r[0]: r[1] for r in pages} == {1: 296, 2: 148}
+    assert landed.select("polling_round").distinct().count() <= 11
+
+
+def made_up_silence(url, timeout):
+    # A made-up endpoint that never answers.
+    raise TimeoutError("read timed out")
+
+
+def test_a_silent_feed_is_given_up(spark):
+    first = spark.createDataFrame([(1, "http://feed.invalid/p?page=0")], "source_id bigint, url string")
+    assert poll_all(spark, first, new_workspace(spark, "silent").table("landed"), made_up_silence).select("url").distinct().count() <= 4
+
+
+def test_urls_keep_their_own_query(spark, sf001, tmp_path):
+    feeds = spark.read.parquet(f"{sf001}/feed_sources.parquet").filter("enabled").limit(3)
+    urls = ["http://feed.invalid/p", "http://feed.invalid/p?kind=a", "http://feed.invalid/p?page=4"]
+    rows = [{**r.asDict(), "source_id": k, "url": u} for k, (r, u) in enumerate(zip(feeds.collect(), urls))]
+    spark.createDataFrame(rows, feeds.schema).write.parquet(f"{tmp_path}/feed_sources.parquet")
+    spark.read.parquet(f"{sf001}/api_responses.parquet").filter("false").write.parquet(f"{tmp_path}/api_responses.parquet")
+    assert sorted(r["url"] for r in feed_requests(spark, str(tmp_path)).collect()) == [
+        "http://feed.invalid/p?kind=a&page=0", "http://feed.invalid/p?page=0", "http://feed.invalid/p?page=4"]
+
+
+def test_bodies_with_a_repeated_key_are_loaded(spark):
+    body = '[{"id": 1, "id": 2, "title": "t"}]'
+    rows = spark.createDataFrame([(1, 200, body)], "source_id bigint, status int, body string")
+    fields = SourceFields("posts", {})
+    [record] = records(classify(rows, fields), fields).collect()
+    assert (record["id"], record["title"]) == (2, "t")

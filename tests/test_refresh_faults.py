@@ -94,5 +94,17 @@ def test_bucket_count_follows_the_size_and_stays_with_the_table(spark):
 
 def test_sources_are_filtered_before_bodies_are_shuffled(spark, sf001):
     source = bronze.load_sources(spark, sf001)[0]
-    plan = bronze.landed_by(spark, sf001, source)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("Filter") > plan.index("Aggregate")
+    plan = bronze.landed_by(spark, sf001, source)._jdf.queryExecution().executedPlan().toString()
+    own, copies = plan.split("InMemoryRelation", 1)
+    assert f"EqualTo(source_id,{source.source_id})" in own + copies and "hashpartitioning" not in own
+
+
+@pytest.mark.parametrize("most", [bronze.MOST_REPEATED, 0])
+def test_copies_are_dropped_without_shuffling_bodies(spark, sf001, tmp_path, monkeypatch, most):
+    responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    responses.unionByName(responses.limit(5)).unionByName(responses.limit(2)).repartition(4).write.parquet(str(tmp_path / "landed"))
+    monkeypatch.setattr(bronze, "MOST_REPEATED", most)
+    once = bronze.landed_once(spark.read.parquet(str(tmp_path / "landed")))
+    plan = once._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert ("hashpartitioning" in plan) == (most == 0)
+    assert sorted(map(str, once.collect())) == sorted(map(str, responses.distinct().collect()))
