@@ -11,6 +11,7 @@ shape of spans, which decides on the proposals. Strict spans always stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import exp, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ STRICT = {
 }
 #: Further spans to vote on. Card numbers that fail their check digit are proposals of the strict pattern.
 LOOSE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++",
     "phone": r"(?<![0-9+() -])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
 #: A character without which no pattern of the kind can match.
@@ -49,16 +50,24 @@ CUES = {
     "card": r"(?i)\b(?:card|visa|mastercard|amex|credit|debit|payment|paid)\b",
     "phone": r"(?i)\b(?:phone|tel|telephone|mobile|cell|fax|call|whatsapp)\b",
 }
-#: Characters before a span in which cues count.
+#: Characters before a span in which cues count, back to the previous match of the same pattern.
 CUE_REACH = 40
 #: Probability from which a proposed span is kept.
 THRESHOLD = 0.5
 
-SPAN = "kind, start, end, strict, known, cued, shape"
+SPAN = "struct<kind: string, start: int, end: int, strict: boolean, known: boolean, cued: boolean, shape: string>"
 
 
-def lengths(parts: str) -> str:
-    return f"aggregate({parts}, 0, (a, p) -> a + length(p))"
+def running(numbers: str, combined: Callable[[str, str], str]) -> str:
+    """SQL for the running sum or maximum of an array, as ``combined`` does with two numbers.
+
+    Each pass combines every entry with the one twice as far before it as in the last
+    pass, so a long array takes a pass for each doubling of its length.
+    """
+    passes = f"sequence(0, cast(ceil(log2(size({numbers}) + 1)) as int))"
+    both = combined("v", "coalesce(acc[i - shiftleft(1, k)], 0)")
+    step = f"transform(acc, (v, i) -> case when i >= shiftleft(1, k) then {both} else v end)"
+    return f"aggregate({passes}, {numbers}, (acc, k) -> {step})"
 
 
 def located(kind: str, pattern: str, text: str = "_text") -> Column:
@@ -70,11 +79,11 @@ def located(kind: str, pattern: str, text: str = "_text") -> Column:
     return pair
 
 
-def valid(kind: str) -> str:
-    """SQL condition on a match ``v`` of the strict pattern."""
-    digits = "regexp_replace(v, '[^0-9]', '')"
+def valid(kind: str, match: str) -> str:
+    """SQL condition on a match of the strict pattern."""
+    digits = f"regexp_replace({match}, '[^0-9]', '')"
     if kind == "ip":
-        return "forall(split(v, '[.]'), p -> length(ltrim('0', p)) <= 3 and coalesce(try_cast(ltrim('0', p) as int), 0) <= 255)"
+        return f"forall(split({match}, '[.]'), n -> length(ltrim('0', n)) <= 3 and coalesce(try_cast(ltrim('0', n) as int), 0) <= 255)"
     if kind == "phone":
         return f"length({digits}) between 9 and 15"
     if kind == "card":
@@ -87,19 +96,34 @@ def valid(kind: str) -> str:
 
 def spans(kind: str, source: str, strict: bool) -> Column:
     """The matches in column ``source`` as spans with their votes and shape."""
-    start = f"{lengths(f'slice({source}.g, 1, i + 1)')} + {lengths(f'slice({source}.m, 1, i)')}"
-    check = valid(kind) if strict else "false"
-    placed = f"transform({source}.m, (v, i) -> struct(v, {start} as s, {check} as ok))"
+    check = valid(kind, "p.v") if strict else "false"
+    gaps = f"slice({source}.g, 1, size({source}.m))"
+    ends = running(f"zip_with({source}.m, {gaps}, (v, g) -> length(g) + length(v))", "{} + {}".format)
+    pieces = f"zip_with({source}.m, {gaps}, (v, g) -> struct(v, right(g, {CUE_REACH}) as before))"
+    placed = f"zip_with({pieces}, {ends}, (p, e) -> struct(p.v, p.before, e - length(p.v) as s, e, {check} as ok))"
     if strict and kind != "card":
         placed = f"filter({placed}, x -> x.ok)"
     elif strict:
         placed = f"filter({placed}, x -> x.ok or length(regexp_replace(x.v, '[^0-9]', '')) between 13 and 19)"
-    before = f"substr(_text, greatest(1, x.s + 1 - {CUE_REACH}), least(x.s, {CUE_REACH}))"
     quoted = lambda pattern: "r'" + pattern + "'"
-    shape = "regexp_replace(regexp_replace(x.v, '[0-9]+', '9'), '[A-Za-z]+', 'a')"
-    return F.expr(f"""transform({placed}, x -> struct('{kind}' as kind, x.s as start, x.s + length(x.v) as end, x.ok as strict,
-        x.v rlike {quoted(GAZETTEER[kind])} as known, {before} rlike {quoted(CUES[kind])} as cued,
-        concat('{kind} ', left({shape}, 12)) as shape))""")
+    # The signs that a span holds beside letters and digits: few combinations, however long spans are.
+    signs = "array_join(array_sort(array_distinct(split(regexp_replace(x.v, '[A-Za-z0-9]+', ''), ''))), '')"
+    return F.expr(f"""transform({placed}, x -> struct('{kind}' as kind, x.s as start, x.e as end, x.ok as strict,
+        x.v rlike {quoted(GAZETTEER[kind])} as known, x.before rlike {quoted(CUES[kind])} as cued,
+        concat('{kind} ', {signs}) as shape))""")
+
+
+def clear_of(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``more`` reduced to the spans that overlap none of ``own``.
+
+    A span is clear if, of all others that start before its end, none reaches beyond its
+    start: one sort and one running maximum tell that for all spans.
+    """
+    marks = (f"array_sort(concat(transform(more, x -> struct(x.end as at, 0 as reach, x as span)), "
+             f"transform(own, y -> struct(y.start as at, y.end as reach, cast(null as {SPAN}) as span))))")
+    reach = running("_marks.reach", "greatest({}, {})".format)
+    clear = f"zip_with(_marks, {reach}, (m, r) -> case when m.span.start >= r then m.span end)"
+    return rows.withColumn("_marks", F.expr(marks)).select("doc_id", "own", F.expr(f"filter({clear}, x -> x is not null)").alias("more"))
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -110,8 +134,7 @@ def candidates(docs: DataFrame) -> DataFrame:
                        F.concat(*(spans(k, f"_{k}_loose", False) for k in LOOSE)).alias("more"))
     rows = rows.select("doc_id", F.filter("own", lambda s: s["strict"]).alias("own"),
                        F.concat(F.filter("own", lambda s: ~s["strict"]), "more").alias("more"))
-    return rows.select("doc_id", F.expr(
-        "concat(own, filter(more, x -> not exists(own, y -> x.start < y.end and y.start < x.end)))").alias("found"))
+    return clear_of(rows).select("doc_id", F.concat("own", "more").alias("found"))
 
 
 def reliabilities(counts: dict[tuple[bool, ...], int]) -> dict[tuple[bool, ...], float]:
@@ -149,9 +172,8 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     soft = F.lit(0.0)
     for v, p in truth.items():
         soft = F.when(F.struct(*votes) == F.struct(*map(F.lit, v)), p).otherwise(soft)
-    # Spans of a rare shape lean on the overall rate; the commonest shapes suffice to tell.
-    shapes = (each.withColumn("p", soft).groupBy("shape").agg(F.sum("p").alias("true"), F.count("*").alias("n"))
-              .orderBy(F.desc("n"), "shape").limit(100).collect())
+    # Spans of a rare shape lean on the overall rate.
+    shapes = each.withColumn("p", soft).groupBy("shape").agg(F.sum("p").alias("true"), F.count("*").alias("n")).collect()
     total, true = sum(r["n"] for r in shapes), sum(r["true"] for r in shapes)
     base = (true + 1) / (total + 2)
     weight = {r["shape"]: (r["true"] + 5 * base) / (r["n"] + 5) for r in shapes}

@@ -11,7 +11,9 @@ That finds secrets whose own name says nothing (``x = "..."; db_password = x``).
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 from math import log2
 
 import pandas as pd
@@ -129,6 +131,13 @@ def literal_spans(text: str) -> list[tuple[str, int, int]]:
             if weights[n] * randomness(text[a:b]) >= LEAST_SCORE]
 
 
+def clear_of(found: list[tuple[str, int, int]], more: set[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Those of ``more`` that overlap no span of ``found``, which is ordered by start."""
+    starts = [a for _, a, _ in found]
+    reach = [0, *accumulate((b for _, _, b in found), max)]  # how far the first spans go
+    return [x for x in more if reach[bisect_left(starts, x[2])] <= x[1]]
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``secrets`` added: arrays of ``kind, start, end`` by pattern (``patterns``) and of all spans (``spans``).
 
@@ -144,7 +153,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         out = []
         for text in texts:
             found = pattern_spans(text or "")
-            extra = [x for x in set(literal_spans(text or "")) if not any(x[1] < b and a < x[2] for _, a, b in found)]
+            extra = clear_of(found, set(literal_spans(text or "")))
             rows = [[dict(kind=k, start=a, end=b) for k, a, b in s]
                     for s in (found, sorted(found + extra, key=lambda s: (s[1], [*PATTERNS, LITERAL].index(s[0]))))]
             out.append(rows)
