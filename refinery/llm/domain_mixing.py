@@ -24,10 +24,10 @@ from refinery.sources.workspace import shared_dir
 SAMPLE = 2_000
 #: Marker words of each domain.
 MARKERS = 8
-#: No document gets a lower rate; 1 keeps every document.
-LEAST_RATE = 1.0
-#: Gradient steps at most, and the distance from the targets, as a share of all words, that ends them.
-STEPS, TOLERANCE = 20, 1e-3
+#: Least rate for a corpus that is to keep every document.
+KEEP_ALL = 1.0
+#: Gradient steps at most (few are needed unless domains overlap much), and the distance from the targets, as a share of all words, that ends them.
+STEPS, TOLERANCE = 100, 1e-3
 #: Shares of all words that a corpus of European web text should have by language.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
@@ -46,9 +46,10 @@ class Mixture:
 
 
 def spaced(text: str) -> Column:
-    """The lower-case text without punctuation, with a space on each side of every word."""
+    """The lower-case text without punctuation, with one space on each side of every word."""
     plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), GAPS + PUNCTUATION, " " * len(GAPS))
-    return F.concat(F.lit(" "), plain, F.lit(" "))
+    padded = F.concat(F.lit(" "), plain, F.lit(" "))
+    return F.when(padded.contains("  "), F.regexp_replace(padded, "  +", " ")).otherwise(padded)
 
 
 def learn_markers(labelled: DataFrame, domains: list[str], sample: int) -> Mixture:
@@ -102,11 +103,12 @@ def rate(mixture: Mixture, least: float) -> Column:
     return F.aggregate(steps, F.lit(1.0), move)
 
 
-def fit_rates(members: DataFrame, mixture: Mixture, targets: dict[str, float], least: float = LEAST_RATE) -> Mixture:
+def fit_rates(members: DataFrame, mixture: Mixture, targets: dict[str, float], least: float = 0.0) -> Mixture:
     """``mixture`` with the gradients that bring ``members`` (``_words``, ``_member``) to the target shares.
 
-    The total is the smallest at which no domain would have to shrink. Targets of
-    domains that were not learned are left out and the others scaled up.
+    The corpus keeps its size, unless no rate may fall below 1: it then grows until no
+    domain would have to shrink. Targets of domains that were not learned are left out
+    and the others scaled up.
     """
     if not mixture.domains:
         return mixture
@@ -120,7 +122,7 @@ def fit_rates(members: DataFrame, mixture: Mixture, targets: dict[str, float], l
     if sum(have) == 0:
         return mixture
     wanted = [targets[d] / sum(targets[e] for e in mixture.domains) for d in mixture.domains]
-    total = max(h / w for h, w in zip(have, wanted))
+    total = sum(have) if least < 1 else max(h / w for h, w in zip(have, wanted))
     for _ in range(STEPS):
         now = expected(rate(mixture, least)) if mixture.gradients else have
         away = [n - w * total for n, w in zip(now, wanted)]
@@ -131,7 +133,7 @@ def fit_rates(members: DataFrame, mixture: Mixture, targets: dict[str, float], l
     return mixture
 
 
-def rated(members: DataFrame, mixture: Mixture, least: float = LEAST_RATE) -> DataFrame:
+def rated(members: DataFrame, mixture: Mixture, least: float = 0.0) -> DataFrame:
     """``members`` (``doc_id``, ``_words``, ``_member``) with ``domain`` (likeliest), ``rate`` and ``copies`` instead of the last two.
 
     ``copies`` rounds the rate up or down by a hash of ``doc_id``, so that it is
@@ -145,15 +147,15 @@ def rated(members: DataFrame, mixture: Mixture, least: float = LEAST_RATE) -> Da
 
 
 def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], sample: int = SAMPLE) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with each row repeated by its copies, so that domains have their target shares.
+    """``docs`` (``doc_id``, ``text``) with scarce domains' rows repeated, so that domains have their target shares. No row is lost.
 
     ``labelled`` (``doc_id``, ``text``, ``domain``) teaches the domains. All columns stay as they are.
     """
     shared_dir(docs.sparkSession)
     mixture = learn_markers(labelled, [d for d, w in targets.items() if w > 0], sample)
     rows = with_membership(docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text"), mixture)
-    fit_rates(rows.select("_words", "_member").checkpoint(), mixture, targets)
-    return rated(rows, mixture).select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
+    fit_rates(rows.select("_words", "_member").checkpoint(), mixture, targets, KEEP_ALL)
+    return rated(rows, mixture, KEEP_ALL).select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
 
 
 def labelled_by_language(docs: DataFrame) -> DataFrame:

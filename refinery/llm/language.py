@@ -66,7 +66,8 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> Model:
     """
     usable = docs.filter("text is not null and lang is not null")
     sizes = usable.groupBy("lang").agg(F.count("*").alias("docs"))
-    chosen = usable.join(sizes, "lang").filter(share("doc_id", 2) * F.col("docs") < sample)
+    # One row a language; texts are drawn where they lie and only their counts are shuffled.
+    chosen = usable.join(F.broadcast(sizes), "lang").filter(share("doc_id", 2) * F.col("docs") < sample)
     counts = (chosen.select("lang", F.lower("text").cast("binary").alias("data"))
               .mapInPandas(count_contexts, "lang string, code int, n bigint")
               .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
