@@ -39,14 +39,17 @@ def scattered(spark, label):
         "id long, userId long, title string, body string, tag string, ingestion_time timestamp, ingestion_date date")
     incremental.build_state(bronze.fillna("text", ["body"]), state)
     rows = spark.read.table(state.clean)
-    rows.withColumn("id", F.col("id") + 0).repartition(5).checkpoint().write.insertInto(state.clean)
+    rows.withColumn("tag", F.reverse("tag")).repartition(5).checkpoint().write.insertInto(state.clean)
     return state, bronze
 
 
 def test_small_files_are_merged_once(spark):
     state, bronze = scattered(spark, "scattered")
     before, files = spark_rows(spark.read.table(state.clean)), count(spark, state.clean)
+    # Rows this few would otherwise be written by one task, and so to one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     compaction.compact(spark, state.clean, 25_000)  # several files for each bucket
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     some = count(spark, state.clean)
     compaction.compact(spark, state.clean)
     assert count(spark, state.clean) == merge.LEAST_BUCKETS < some < files
