@@ -9,7 +9,7 @@ from refinery.sources.workspace import shared_dir
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``edges`` (``a``, ``b``: BIGINT); the component is its smallest node.
+    """``node, component`` for every node of ``edges`` (``a``, ``b``: of one type that has an order); the component is its smallest node.
 
     Alternates two steps until nothing changes: each node links its larger
     neighbours, then its smaller ones, to the smallest node it knows. The edge

@@ -7,6 +7,8 @@ posterior probability of reaching the threshold is below a tolerance. What is
 left is verified on the shingle sets themselves. Pairs live only inside a task:
 it returns, for each member, how many links it has and one node it is tied to,
 so a group of copies yields rows in proportion to its size, not to its square.
+Members are told apart by id and text, so an id that was used for several texts
+links none of them.
 """
 
 from __future__ import annotations
@@ -34,11 +36,13 @@ TOLERANCE = 1e-5
 STEP = 16
 #: Members of a bucket that meet in one task; larger buckets are split into pairs of blocks.
 BLOCK = 1000
+#: What a task returns for each member that has a similar one.
+LINKED = "id bigint, text_key bigint, tied_id bigint, tied_key bigint, links bigint"
 #: A task hands on its rows whenever their sets exceed this.
 OUTPUT_BYTES = 32 << 20
 
 MULTIPLIERS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-MEMBER = "bucket bigint, cell_a int, cell_b int, id bigint, block int, copies bigint, shared binary, sig binary, shingles binary"
+MEMBER = "bucket bigint, cell_a int, cell_b int, id bigint, text_key bigint, block int, copies bigint, shared binary, sig binary, shingles binary"
 
 
 def shingles(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -77,15 +81,15 @@ def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [c.split()[0] for c in MEMBER.split(", ")]
     for batch in batches:
         rows, size = [], 0
-        for member, copies, data, buckets in batch[["id", "copies", "data", "buckets"]].itertuples(index=False):
+        for member, key, copies, data, buckets in batch[["id", "text_key", "copies", "data", "buckets"]].itertuples(index=False):
             items, _ = shingles(data)
             shared = np.zeros(BANDS, "<i8")
             for b in buckets:
                 shared[b["band"]] = b["bucket"]
             payload = copies, shared.tobytes(), signature(items).tobytes(), items.tobytes()
             for b in buckets:
-                own = int(mixed(np.array([member], np.int64).view(np.uint64))[0] % np.uint64(b["blocks"]))
-                rows += [(b["bucket"], min(own, x), max(own, x), member, own, *payload) for x in range(b["blocks"])]
+                own = int(mixed(np.array([member ^ key], np.int64).view(np.uint64))[0] % np.uint64(b["blocks"]))
+                rows += [(b["bucket"], min(own, x), max(own, x), member, key, own, *payload) for x in range(b["blocks"])]
                 size += b["blocks"] * items.nbytes
             if size > OUTPUT_BYTES:
                 yield pd.DataFrame(rows, columns=columns)
@@ -108,13 +112,16 @@ def least_matches(threshold: float, tolerance: float) -> list[int]:
     return out
 
 
-def links_within(cell: pd.DataFrame, threshold: float, least: list[int]) -> list[tuple[int, int, int]]:
-    """``(id, tied_to, links)`` of each member that has a similar one in this cell."""
-    cell = cell.drop_duplicates(["id", "shingles"])
+def links_within(cell: pd.DataFrame, threshold: float, least: list[int], count: bool) -> list[tuple[int, ...]]:
+    """``LINKED`` of each member that has a similar one in this cell.
+
+    Without ``count``, members that are already tied together are not compared, so ``links`` only tells that there are some.
+    """
+    cell = cell.drop_duplicates(["id", "text_key"])
     n, bucket, across = len(cell), cell["bucket"].iat[0], cell["cell_a"].iat[0] != cell["cell_b"].iat[0]
     if n < 2:
         return []
-    ids, blocks, copies = (cell[c].to_numpy() for c in ("id", "block", "copies"))
+    ids, keys, blocks, copies = (cell[c].to_numpy() for c in ("id", "text_key", "block", "copies"))
     shared = np.frombuffer(b"".join(cell["shared"]), "<i8").reshape(n, -1)
     sigs = np.frombuffer(b"".join(cell["sig"]), "<u4").reshape(n, -1)
     sizes = np.array([len(s) // 8 for s in cell["shingles"]])
@@ -125,6 +132,8 @@ def links_within(cell: pd.DataFrame, threshold: float, least: list[int]) -> list
         others = np.arange(i + 1, n)
         if across:
             others = others[blocks[others] != blocks[i]]
+        if not count:
+            others = others[root[others] != root[i]]
         if not len(others):
             continue
         # A pair that meets in several buckets counts in the first of them.
@@ -147,45 +156,42 @@ def links_within(cell: pd.DataFrame, threshold: float, least: list[int]) -> list
             links[others] += copies[i]
             merged = np.unique(np.append(root[others], root[i]))
             root[np.isin(root, merged)] = merged[0]
-    return [(int(ids[i]), int(ids[root[i]]), int(links[i])) for i in np.flatnonzero(links)]
+    return [tuple(map(int, (ids[i], keys[i], ids[root[i]], keys[root[i]], links[i]))) for i in np.flatnonzero(links)]
 
 
-def verify(threshold: float, tolerance: float):
+def verify(threshold: float, tolerance: float, count: bool):
     """The task that joins the cells of its partition, which come sorted by cell."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         least, key, held = least_matches(threshold, tolerance), ["bucket", "cell_a", "cell_b"], None
+        columns = [c.split()[0] for c in LINKED.split(", ")]
         for batch in batches:
             batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
             keys = batch[key].to_numpy()
             cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)]
-            rows = [x for lo, hi in zip(cuts, cuts[1:]) for x in links_within(batch.iloc[lo:hi], threshold, least)]
+            rows = [x for lo, hi in zip(cuts, cuts[1:]) for x in links_within(batch.iloc[lo:hi], threshold, least, count)]
             held = batch.iloc[cuts[-1]:]
-            yield pd.DataFrame(rows, columns=["id", "tied_to", "links"])
+            yield pd.DataFrame(rows, columns=columns)
         if held is not None and len(held):
-            yield pd.DataFrame(links_within(held, threshold, least), columns=["id", "tied_to", "links"])
+            yield pd.DataFrame(links_within(held, threshold, least, count), columns=columns)
     return run
 
 
-def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
-    """``doc_id, class_id, n_links``: one row per row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+def classified(docs: DataFrame, threshold: float, tolerance: float, count: bool) -> DataFrame:
+    """``doc_id, text_key, member, class, links, copies`` of each row of ``docs`` that has an id.
 
-    ``n_links`` counts the other rows whose shingle sets have a Jaccard
-    similarity of at least ``threshold``; linked rows share a class, named by
-    its smallest id. Case is ignored and white space parts words. A null, empty
-    or blank text links to nothing and is its own class. Rows that repeat an id
-    link like any copies. A row without id has a null class and no links.
+    ``member`` is the first ``(id, text_key)`` with the same words and ``class`` the first among all linked ones;
+    both are the row's own for a text without words.
     """
     shared_dir(docs.sparkSession)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.lower("text").cast("binary").alias("data"))
-    known = texts.filter("doc_id is not null")
+    known = docs.filter("doc_id is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.lower("text").cast("binary").alias("data"))
     rows = known.mapInPandas(
         describe, "doc_id bigint, text_key bigint, words_a bigint, words_b bigint, bands array<bigint>").checkpoint()
 
     members = (rows.filter("words_a is not null").groupBy("words_a", "words_b")
-               .agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.count("*").alias("copies"),
-                    F.first("bands").alias("bands"))
-               .select("words_a", "words_b", F.col("one.doc_id").alias("id"), "one.text_key", "copies", "bands"))
-    placed = members.select("id", "text_key", "copies", F.posexplode("bands").alias("band", "bucket"))
+               .agg(F.min(F.struct(F.col("doc_id").alias("id"), "text_key")).alias("member"), F.count("*").alias("copies"),
+                    F.first("bands").alias("bands")))
+    placed = members.select("member.*", "copies", F.posexplode("bands").alias("band", "bucket"))
     # Buckets with the same members would only repeat each other's work.
     buckets = (placed.groupBy("bucket")
                .agg(F.count("*").alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi"),
@@ -195,30 +201,50 @@ def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
     meeting = (placed.join(buckets, "bucket").groupBy("id", "text_key")
                .agg(F.first("copies").alias("copies"), F.collect_list(F.struct("band", "bucket", "blocks")).alias("buckets")))
     linked = (known.withColumnRenamed("doc_id", "id").join(meeting, ["id", "text_key"])
-              .select("id", "copies", "data", "buckets").mapInPandas(spread, MEMBER)
+              .select("id", "text_key", "copies", "data", "buckets").mapInPandas(spread, MEMBER)
               .repartition("bucket", "cell_a", "cell_b").sortWithinPartitions("bucket", "cell_a", "cell_b")
-              .mapInPandas(verify(threshold, tolerance), "id bigint, tied_to bigint, links bigint").checkpoint())
-
-    classes = connected_components(linked.select(F.col("id").alias("a"), F.col("tied_to").alias("b")))
-    per_member = (members.select("words_a", "words_b", "id", "copies")
-                  .join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-                  .join(classes.withColumnRenamed("node", "id"), "id", "left"))
-    found = (rows.select("doc_id", "words_a", "words_b").join(per_member, ["words_a", "words_b"], "left")
-             .select("doc_id", F.coalesce("component", "id", "doc_id").alias("class_id"),
-                     (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links")))
-    unnamed = texts.filter("doc_id is null").select(
-        "doc_id", F.lit(None).cast("bigint").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"))
+              .mapInPandas(verify(threshold, tolerance, count), LINKED).checkpoint())
+
+    own = F.struct("id", "text_key")
+    classes = connected_components(linked.select(own.alias("a"), F.struct(F.col("tied_id").alias("id"), F.col("tied_key").alias("text_key")).alias("b")))
+    per_member = (members.drop("bands")
+                  .join(linked.groupBy(own.alias("member")).agg(F.sum("links").alias("links")), "member", "left")
+                  .join(classes.withColumnRenamed("node", "member"), "member", "left"))
+    alone = F.struct(F.col("doc_id").alias("id"), "text_key")
+    return (rows.drop("bands").join(per_member, ["words_a", "words_b"], "left")
+            .select("doc_id", "text_key", F.coalesce("member", alone).alias("member"),
+                    F.coalesce("component", "member", alone).alias("class"),
+                    F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("copies", F.lit(1)).alias("copies")))
+
+
+def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
+    """``doc_id, class_id, n_links``: one row per row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+
+    ``n_links`` counts the other rows whose shingle sets have a Jaccard
+    similarity of at least ``threshold``; linked rows share a class, named by
+    its smallest id. Case is ignored and white space parts words. A null, empty
+    or blank text links to nothing and is its own class. Rows that repeat an id
+    link like any others, by their texts. A row without id has a null class and no links.
+    """
+    found = classified(docs, threshold, tolerance, count=True).select(
+        "doc_id", F.col("class.id").alias("class_id"), (F.col("links") + F.col("copies") - 1).alias("n_links"))
+    unnamed = docs.filter("doc_id is null").select(
+        F.col("doc_id").cast("bigint"), F.lit(None).cast("bigint").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"))
     return found.union(unnamed)
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one row left of each class of near duplicates, the one with the smallest id.
 
-    Rows that repeat an id leave one row; rows without id all stay.
+    Different texts under one id are judged apart. Rows that repeat both id and
+    text leave one row, texts without words included; rows without id all stay.
     """
-    kept = similarity_classes(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .union(docs.filter("doc_id is null")).select(docs.columns))
+    first = (classified(docs, THRESHOLD, TOLERANCE, count=False)
+             .filter((F.col("class.id") == F.col("doc_id")) & (F.col("class.text_key") == F.col("text_key")))
+             .select("doc_id", "text_key").distinct())
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    return (rows.join(first, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"]).select("_row")
+            .union(rows.filter("doc_id is null").select("_row")).select("_row.*"))
 
 
 def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
