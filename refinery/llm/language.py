@@ -4,7 +4,8 @@ Each language has a tree of byte contexts. A byte is coded by its share in the
 longest context that has seen it; every shorter step pays the escape probability
 of the context it leaves, down to a uniform code. The statistics are frozen after
 training, so the code length of a byte depends only on it and its context and is
-tabulated once; scoring a text is a lookup per byte and a sum per language.
+tabulated once for each run of bytes that training met. Scoring looks up the longest
+known run that ends at each byte and adds the escapes that led to it.
 """
 
 from __future__ import annotations
@@ -22,67 +23,117 @@ from refinery.sources.landing import read_landed
 
 #: About so many documents of each language teach its tree.
 SAMPLE = 4_000
+#: Bytes of the longest context.
+ORDER = 4
+#: Bytes of a text that are scored at once.
+PIECE = 1 << 16
 #: Answer for a text without any letter.
 UNDETERMINED = "und"
 
 
+@dataclass
+class Level:
+    """The contexts of one length, as numbers in order, with one column for each language.
+
+    ``lengths`` holds the code length in nats of the last byte of each of ``runs`` (a
+    context and the byte after it); ``escapes`` what a byte pays that is in none of them.
+    """
+
+    runs: np.ndarray
+    lengths: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
 @dataclass
 class Model:
-    """Code lengths in nats by language, for each byte after each pair of bytes; rare bytes share one symbol."""
+    """Context trees of all languages, longest contexts first."""
 
     languages: list[str]
-    symbols: np.ndarray
-    lengths: np.ndarray
+    levels: list[Level]
 
 
-def contexts(data: bytes) -> np.ndarray:
-    """Each byte with the two before it, as one number; the text starts after two spaces."""
-    raw = np.frombuffer(b"  " + data, np.uint8).astype(np.int32)
-    return (raw[:-2] << 16) | (raw[1:-1] << 8) | raw[2:]
+def runs_of(data: bytes) -> np.ndarray:
+    """Each byte with the ``ORDER`` before it, as one number; the text starts after spaces."""
+    raw = np.frombuffer(b" " * ORDER + data, np.uint8).astype(np.int64)
+    out = np.zeros(len(data), np.int64)
+    for k in range(ORDER + 1):
+        out = (out << 8) | raw[k:k + len(data)]
+    return out
 
 
-def count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["data"]:
-            codes, n = np.unique(np.concatenate([contexts(t) for t in texts]), return_counts=True)
-            yield pd.DataFrame({"lang": lang, "code": codes, "n": n})
-
-
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Code length of each symbol after each pair of symbols, from how often each triple occurs."""
-    size = counts.shape[0]
-    chance = np.full(size, 1 / 256)
-    for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        total, kinds = seen.sum(axis=-1, keepdims=True), (seen > 0).sum(axis=-1, keepdims=True)
-        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-        chance = np.where(seen > 0, seen / np.maximum(total + kinds, 1), escape * chance)
-    return -np.log(chance)
+            runs, n = np.unique(np.concatenate([runs_of(t) for t in texts]), return_counts=True)
+            yield pd.DataFrame({"lang": lang, "run": runs, "n": n})
+
+
+def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of the rows of each."""
+    order = np.argsort(keys, kind="stable")
+    distinct, first = np.unique(keys[order], return_index=True)
+    return distinct, np.add.reduceat(values[order], first, axis=0)
+
+
+def grow(runs: np.ndarray, counts: np.ndarray) -> list[Level]:
+    """The context trees for how often (by language) each of the longest runs occurs."""
+    levels, longer = [], []
+    for k in range(ORDER, -1, -1):
+        runs, counts = summed(runs & ((1 << 8 * (k + 1)) - 1), counts)
+        longer.append((runs, counts))
+    shorter = np.full((1, counts.shape[1]), np.log(256))
+    for k, (runs, counts) in enumerate(reversed(longer)):
+        contexts, totals = summed(runs >> 8, counts)
+        kinds = summed(runs >> 8, (counts > 0).astype(np.int64))[1]
+        escapes = np.log(np.maximum(totals + kinds, 1)) - np.log(np.maximum(kinds, 1))
+        own = np.searchsorted(contexts, runs >> 8)
+        below = np.searchsorted(levels[0].runs, runs & ((1 << 8 * k) - 1)) if levels else np.zeros(len(runs), int)
+        lengths = np.where(counts > 0, np.log(np.maximum((totals + kinds)[own], 1)) - np.log(np.maximum(counts, 1)),
+                           escapes[own] + shorter[below])
+        shorter = lengths
+        levels.insert(0, Level(runs, lengths, contexts, escapes))
+    return levels
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn each value of ``lang`` from about ``sample`` of its documents (``doc_id``, ``text``, ``lang``).
 
-    Rows with a null text or language teach nothing.
+    Rows with a null or empty text or a null language teach nothing.
     """
-    usable = docs.filter("text is not null and lang is not null")
+    usable = docs.filter("text <> '' and lang is not null")
     sizes = usable.groupBy("lang").agg(F.count("*").alias("docs"))
     # One row a language; texts are drawn where they lie and only their counts are shuffled.
     chosen = usable.join(F.broadcast(sizes), "lang").filter(share("doc_id", 2) * F.col("docs") < sample)
     counts = (chosen.select("lang", F.lower("text").cast("binary").alias("data"))
-              .mapInPandas(count_contexts, "lang string, code int, n bigint")
-              .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(counts["lang"].unique())
-    codes = counts["code"].to_numpy()
-    frequent = np.unique(codes & 255)
-    symbols = np.zeros(256, np.int32)  # 0 stands for every byte that training never met
-    symbols[frequent] = np.arange(1, len(frequent) + 1)
-    size = len(frequent) + 1
-    lengths = np.zeros((size ** 3, len(languages)), np.float32)
-    for k, lang in enumerate(languages):
-        own, table = counts["lang"].to_numpy() == lang, np.zeros((size,) * 3)
-        np.add.at(table, tuple(symbols[(codes[own] >> s) & 255] for s in (16, 8, 0)), counts["n"].to_numpy()[own])
-        lengths[:, k] = code_lengths(table).ravel()
-    return Model(languages, symbols, lengths)
+              .mapInPandas(count_runs, "lang string, run bigint, n bigint")
+              .groupBy("run", "lang").agg(F.sum("n").alias("n")).toPandas())
+    if counts.empty:
+        return Model([], [])
+    column, languages = pd.factorize(counts["lang"], sort=True)
+    table = np.zeros((len(counts), len(languages)), np.int64)
+    table[np.arange(len(counts)), column] = counts["n"]
+    return Model(list(languages), grow(counts["run"].to_numpy(), table))
+
+
+def code_length(data: bytes, model: Model) -> np.ndarray:
+    """Nats that each language takes to code a text."""
+    total = np.zeros(len(model.languages))
+    for lo in range(0, len(data), PIECE):
+        before = data[max(0, lo - ORDER):lo]
+        left = np.sort(runs_of(before + data[lo:lo + PIECE])[len(before):])  # order does not matter, and near runs share memory
+        for k, level in zip(range(ORDER, -1, -1), model.levels):
+            own = left & ((1 << 8 * (k + 1)) - 1)
+            at = np.minimum(np.searchsorted(level.runs, own), len(level.runs) - 1)
+            known = level.runs[at] == own
+            total += level.lengths[at[known]].sum(axis=0)
+            left, context = left[~known], own[~known] >> 8
+            if not len(left):
+                break
+            at = np.minimum(np.searchsorted(level.contexts, context), len(level.contexts) - 1)
+            total += level.escapes[at[level.contexts[at] == context]].sum(axis=0)
+        total += len(left) * np.log(256)
+    return total
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
@@ -97,16 +148,11 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     @F.pandas_udf("struct<lang_pred: string, score: double>")
     def guess(texts: pd.Series) -> pd.DataFrame:
         m, out = shared.value, []
-        size, table = len(np.unique(m.symbols[m.symbols > 0])) + 1, m.symbols
         for data in texts:
             if data is None or not m.languages:
                 out.append((UNDETERMINED, 0.0))
                 continue
-            s = table[np.frombuffer(b"  " + data, np.uint8)]
-            total = np.zeros(len(m.languages))
-            for lo in range(0, len(s) - 2, 1 << 16):
-                part = s[lo:lo + (1 << 16) + 2]
-                total += m.lengths[(part[:-2] * size + part[1:-1]) * size + part[2:]].sum(axis=0, dtype=float)
+            total = code_length(data, m)
             best = int(total.argmin())
             out.append((m.languages[best], float(1 / np.exp(total[best] - total).sum())))
         return pd.DataFrame(out, columns=["lang_pred", "score"])

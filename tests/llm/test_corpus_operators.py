@@ -54,6 +54,15 @@ def test_similarity_classes_match_brute_force(spark, texts):
     assert near_duplicates.similarity_classes(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    copied, other = " ".join(prose(30, 60)), " ".join(prose(31, 60))
+    docs = frame(spark, [(1, copied), (1, other), (2, copied + " more"), (3, " ".join(prose(32, 60))), (3, ""), (3, "")])
+    got = sorted(tuple(r) for r in near_duplicates.similarity_classes(docs).collect())
+    assert got == [(1, 1, 0), (1, 1, 1), (2, 1, 1), (3, 3, 0), (3, 3, 0), (3, 3, 0)]
+    left = near_duplicates.one_of_each_class(docs).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in left) == sorted([(1, copied), (1, other), (3, " ".join(prose(32, 60))), (3, "")])
+
+
 def test_components(spark):
     edges = [(k, k + 1) for k in range(10, 40)] + [(5, 5), (1, 3), (3, 1), (2, 3)]
     found = {r[0]: r[1] for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
@@ -122,6 +131,42 @@ def test_held_out_language(spark, sf001):
     assert [r["lang_pred"] for r in odd] == ["und", "und", "en"]
 
 
+def test_code_lengths_match_a_plain_context_tree(spark):
+    taught = {"a": ["abracadabra", "the cat sat"], "b": ["barbara ann", "a bat, a rat"]}
+    rows = [(k, t, lang) for k, (lang, t) in enumerate((lang, t) for lang, ts in taught.items() for t in ts)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    assert model.languages == ["a", "b"]
+
+    def plain(texts: list[str], text: str) -> float:
+        after = {}
+        for t in texts:
+            for i in range(4, len(t) + 4):
+                for k in range(5):
+                    follow = after.setdefault((" " * 4 + t)[i - k:i], {})
+                    follow[(" " * 4 + t)[i]] = follow.get((" " * 4 + t)[i], 0) + 1
+        nats, text = 0.0, " " * 4 + text
+        for i in range(4, len(text)):
+            for k in range(4, -1, -1):
+                follow = after.get(text[i - k:i], {})
+                if text[i] in follow:
+                    nats -= np.log(follow[text[i]] / (sum(follow.values()) + len(follow)))
+                    break
+                if follow:
+                    nats -= np.log(len(follow) / (sum(follow.values()) + len(follow)))
+            else:
+                nats += np.log(256)
+        return nats
+
+    for text in ("abracadabra", "a cat, a bat", "zzz", "x", "barbara the rat sat"):
+        assert np.allclose(language.code_length(text.encode(), model), [plain(taught[x], text) for x in "ab"])
+
+
+def test_language_without_texts(spark):
+    docs = spark.createDataFrame([(1, None, "en"), (2, "", "de"), (3, "words", None)], "doc_id int, text string, lang string")
+    assert {r["lang_pred"] for r in language.predict(docs, language.fit(docs)).collect()} == {"und"}
+    assert language.predict(docs.limit(0), language.fit(docs.limit(0))).count() == 0
+
+
 def test_benchmark_copies(spark):
     item, other = prose(11, 40), prose(12, 40)
     edited = [w for k, w in enumerate(item) if k % 9 != 4]
