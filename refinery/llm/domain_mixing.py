@@ -1,18 +1,21 @@
 """Document rates that bring the domains of a corpus to target shares of its words.
 
-A labelled table teaches which words mark each domain; every document then
-belongs to all domains in part, by its posterior. Projected-gradient least squares
+A labelled table teaches a logistic regression over all words; every document
+then belongs to all domains in part, by its posterior. Projected-gradient least squares
 finds a rate for each document, such that the expected words of each domain meet
 their target. A rate is a function of the posterior and of the few gradients so
 far, so a step is one aggregation of the documents and nothing per document is
-ever kept or moved. All of it runs in SQL functions.
+ever kept or moved. All of it runs in SQL functions and Spark's own classifier.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from math import log
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +25,10 @@ from refinery.sources.workspace import shared_dir
 
 #: About so many labelled documents of each domain teach the classifier.
 SAMPLE = 2_000
-#: Marker words of each domain.
-MARKERS = 8
+#: Words are told apart by a hash of this many values.
+VOCABULARY = 1 << 16
+#: Penalty on the classifier's weights, and steps to fit them at most.
+PENALTY, FIT_STEPS = 1e-4, 30
 #: Least rate for a corpus that is to keep every document.
 KEEP_ALL = 1.0
 #: Gradient steps at most (few are needed unless domains overlap much), and the distance from the targets, as a share of all words, that ends them.
@@ -37,62 +42,52 @@ GAPS, PUNCTUATION = "\n\t\r", ".,;:!?\"()[]#&%$*|"
 
 @dataclass
 class Mixture:
-    """By domain: log share of each marker word among all markers, log priors, and the gradients of the fit."""
+    """The domains that were learned, what tells them apart, and the gradients of the fit."""
 
     domains: list[str]
-    markers: dict[str, list[float]] = field(default_factory=dict)
-    priors: list[float] = field(default_factory=list)
+    classifier: PipelineModel | None = None
     gradients: list[list[float]] = field(default_factory=list)
 
 
-def spaced(text: str) -> Column:
-    """The lower-case text without punctuation, with one space on each side of every word."""
-    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), GAPS + PUNCTUATION, " " * len(GAPS))
-    padded = F.concat(F.lit(" "), plain, F.lit(" "))
-    return F.when(padded.contains("  "), F.regexp_replace(padded, "  +", " ")).otherwise(padded)
+def with_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_terms`` added: the lower-case words of the text without punctuation."""
+    plain = F.translate(F.lower(F.coalesce("text", F.lit(""))), GAPS + PUNCTUATION, " " * len(GAPS))
+    return docs.withColumn("_terms", F.array_remove(F.split(plain, " "), ""))
 
 
-def learn_markers(labelled: DataFrame, domains: list[str], sample: int) -> Mixture:
-    """Word statistics of about ``sample`` rows of each domain (``doc_id``, ``text``, ``domain``)."""
+def learn_domains(labelled: DataFrame, domains: list[str], sample: int) -> Mixture:
+    """Tell ``domains`` apart by about ``sample`` rows of each (``doc_id``, ``text``, ``domain``)."""
     usable = labelled.filter(F.col("domain").isin(domains) & F.col("text").isNotNull())
     sizes = {r["domain"]: r["n"] for r in usable.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     learned = [d for d in domains if d in sizes]
-    if not learned:
-        return Mixture([])
-    drawn = F.lit(False)
-    for d in learned:
+    if len(learned) < 2:
+        return Mixture(learned)
+    label, drawn = F.lit(None).cast("double"), F.lit(False)
+    for k, d in enumerate(learned):
+        label = F.when(F.col("domain") == d, float(k)).otherwise(label)
         drawn = drawn | ((F.col("domain") == d) & (share("doc_id", 4) * sizes[d] < sample))
-    words = (usable.filter(drawn).select("domain", F.explode(F.split(spaced("text"), " +")).alias("word"))
-             .filter("word <> ''").groupBy("word").pivot("domain", learned).count().na.fill(0).checkpoint())
-    column = lambda d: F.col(f"`{d}`")
-    totals = words.agg(*(F.sum(column(d)).alias(d) for d in learned)).first()
-    rates = {d: (column(d) + 0.5) / (totals[d] or 1) for d in learned}
-    markers: dict[str, list[float]] = {}
+    # Each drawn row stands for as many as its domain has for every one drawn, so that priors stay true.
+    weight = F.lit(1.0)
     for d in learned:
-        rest = sum((rates[e] for e in learned if e != d), F.lit(1e-9)) / max(1, len(learned) - 1)
-        gain = rates[d] * F.log(rates[d] / rest)
-        for row in words.orderBy(gain.desc(), "word").limit(MARKERS).collect():
-            markers[row["word"]] = [(row[e] + 0.5) / (totals[e] or 1) for e in learned]
-    known = [sum(m[k] for m in markers.values()) for k in range(len(learned))]
-    n = sum(sizes[d] for d in learned)
-    return Mixture(learned, {w: [log(p / t) for p, t in zip(m, known)] for w, m in markers.items()}, [log(sizes[d] / n) for d in learned])
+        weight = F.when(F.col("domain") == d, max(1.0, sizes[d] / sample)).otherwise(weight)
+    rows = with_words(usable.filter(drawn).select("text", label.alias("_label"), weight.alias("_weight"))).drop("text").checkpoint()
+    if rows.select("_label").distinct().count() < len(learned):  # a domain of rows that all share one id may have none drawn
+        return learn_domains(labelled, domains, 2 * sample)
+    steps = [HashingTF(numFeatures=VOCABULARY, inputCol="_terms", outputCol="_counts"),
+             Normalizer(inputCol="_counts", outputCol="_features"),
+             LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_weight", probabilityCol="_posterior",
+                                rawPredictionCol="", predictionCol="", family="multinomial", regParam=PENALTY,
+                                standardization=False, maxIter=FIT_STEPS)]
+    return Mixture(learned, Pipeline(stages=steps).fit(rows))
 
 
 def with_membership(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """``docs`` with ``_words`` (their number, by the spaces around them) and ``_member`` (posterior by domain) added."""
-    docs = docs.withColumn("_text", spaced("text"))
-    size = F.octet_length("_text")
-    counts = F.array(*((size - F.octet_length(F.replace("_text", F.lit(f" {w} "), F.lit("")))) / (len(w.encode()) + 2)
-                       for w in mixture.markers))
-    words = F.when(F.trim("_text") == "", 0).otherwise(size - F.octet_length(F.replace("_text", F.lit(" "), F.lit(""))) - 1)
-    docs = docs.withColumns({"_counts": counts, "_words": words})
-    logs = []
-    for k in range(len(mixture.domains)):
-        told = sum((F.col("_counts")[i] * m[k] for i, m in enumerate(mixture.markers.values())), F.lit(0.0))
-        logs.append(mixture.priors[k] + told)
-    docs = docs.withColumn("_logs", F.array(*logs).cast("array<double>"))
-    member = F.expr("transform(_logs, a -> 1 / aggregate(_logs, 0D, (s, b) -> s + exp(least(b - a, 700D))))")
-    return docs.withColumn("_member", member).drop("_text", "_counts", "_logs")
+    """``docs`` with ``_words`` (their number) and ``_member`` (posterior by domain) added."""
+    docs = with_words(docs).withColumn("_words", F.size("_terms"))
+    if mixture.classifier is None:
+        return docs.withColumn("_member", F.array(*(F.lit(1.0) for _ in mixture.domains)).cast("array<double>")).drop("_terms")
+    return (mixture.classifier.transform(docs).withColumn("_member", vector_to_array("_posterior"))
+            .drop("_terms", "_counts", "_features", "_posterior"))
 
 
 def rate(mixture: Mixture, least: float) -> Column:
@@ -137,7 +132,7 @@ def rated(members: DataFrame, mixture: Mixture, least: float = 0.0) -> DataFrame
     """``members`` (``doc_id``, ``_words``, ``_member``) with ``domain`` (likeliest), ``rate`` and ``copies`` instead of the last two.
 
     ``copies`` rounds the rate up or down by a hash of ``doc_id``, so that it is
-    right on average. A text without marker words follows the priors. Without a learned
+    right on average. A text without known words follows the priors. Without a learned
     domain all rates are 1 and domains null.
     """
     names = F.array(*map(F.lit, mixture.domains)).cast("array<string>")
@@ -152,7 +147,7 @@ def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], sampl
     ``labelled`` (``doc_id``, ``text``, ``domain``) teaches the domains. All columns stay as they are.
     """
     shared_dir(docs.sparkSession)
-    mixture = learn_markers(labelled, [d for d, w in targets.items() if w > 0], sample)
+    mixture = learn_domains(labelled, [d for d, w in targets.items() if w > 0], sample)
     rows = with_membership(docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text"), mixture)
     fit_rates(rows.select("_words", "_member").checkpoint(), mixture, targets, KEEP_ALL)
     return rated(rows, mixture, KEEP_ALL).select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
@@ -166,6 +161,6 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Language, rate and copies of every document for the target shares of languages."""
     shared_dir(spark)
     docs = read_landed(spark, folder, "documents")
-    mixture = learn_markers(labelled_by_language(docs), list(LANGUAGE_TARGETS), SAMPLE)
+    mixture = learn_domains(labelled_by_language(docs), list(LANGUAGE_TARGETS), SAMPLE)
     members = with_membership(docs.select("doc_id", "text"), mixture).drop("text").checkpoint()
     return rated(members, fit_rates(members, mixture, LANGUAGE_TARGETS))

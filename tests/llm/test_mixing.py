@@ -17,6 +17,24 @@ def test_words_are_counted_whatever_parts_them(spark):
     assert {r[0]: int(r[1]) for r in counted} == {k: sum(any(c.isalnum() for c in w) for w in (t or "").split()) for k, t in enumerate(GAPS)}
 
 
+def test_domains_are_told_apart_by_all_their_words(spark):
+    """Each made-up domain has 300 words of its own, and no text holds more than a few of them."""
+    rng = random.Random(8)
+    text = lambda d: " ".join([f"{d}{rng.randrange(300)}" for _ in range(4)] + [f"both{rng.randrange(50)}" for _ in range(30)])
+    rows = [(k, text(d), d) for k in range(1200) for d in ["abc"[k % 7 % 3]]]
+    labelled = spark.createDataFrame(rows[:900] + [(None, "a1", "a"), (2000, None, "b"), (2001, "a1", None)], "doc_id long, text string, domain string")
+    mixture = mixing.learn_domains(labelled, ["a", "b", "c", "unseen"], mixing.SAMPLE)
+    found = mixing.with_membership(spark.createDataFrame(rows[900:], labelled.schema), mixture).collect()
+    assert mixture.domains == ["a", "b", "c"] and all(abs(sum(r["_member"]) - 1) < 1e-9 for r in found)
+    assert sum("abc"[int(np.argmax(r["_member"]))] == r["domain"] for r in found) >= 0.97 * len(found)
+
+
+def test_one_domain_or_none(spark):
+    docs = spark.createDataFrame([(1, "some words", "a"), (2, None, "a"), (3, "", None)], "doc_id long, text string, domain string")
+    for rows in (docs, docs.filter("domain is null"), docs.limit(0)):
+        assert mixing.mixed(rows, rows, {"a": 0.5, "b": 0.5}).count() == rows.count()
+
+
 def made_up_members(spark):
     rng = random.Random(4)
     rows = [(k, rng.randint(1, 500), [p := rng.random() ** 3, 1 - p]) for k in range(300)]
