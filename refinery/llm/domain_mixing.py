@@ -1,6 +1,6 @@
 """Document rates that bring the domains of a corpus to target shares of its words.
 
-A labelled table teaches a logistic regression over all words; every document
+A labelled table teaches a naive Bayes classifier over all words; every document
 then belongs to all domains in part, by its posterior. Projected-gradient least squares
 finds a rate for each document, such that the expected words of each domain meet
 their target. A rate is a function of the posterior and of the few gradients so
@@ -13,8 +13,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ from refinery.sources.workspace import shared_dir
 SAMPLE = 2_000
 #: Words are told apart by a hash of this many values.
 VOCABULARY = 1 << 16
-#: Penalty on the classifier's weights, and steps to fit them at most.
-PENALTY, FIT_STEPS = 1e-4, 30
+#: Times that each domain is taken to have used every word beyond what its rows show.
+SMOOTHING = 0.1
 #: Least rate for a corpus that is to keep every document.
 KEEP_ALL = 1.0
 #: Gradient steps at most (few are needed unless domains overlap much), and the distance from the targets, as a share of all words, that ends them.
@@ -74,10 +74,8 @@ def learn_domains(labelled: DataFrame, domains: list[str], sample: int) -> Mixtu
     if rows.select("_label").distinct().count() < len(learned):  # a domain of rows that all share one id may have none drawn
         return learn_domains(labelled, domains, 2 * sample)
     steps = [HashingTF(numFeatures=VOCABULARY, inputCol="_terms", outputCol="_counts"),
-             Normalizer(inputCol="_counts", outputCol="_features"),
-             LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_weight", probabilityCol="_posterior",
-                                rawPredictionCol="", predictionCol="", family="multinomial", regParam=PENALTY,
-                                standardization=False, maxIter=FIT_STEPS)]
+             NaiveBayes(featuresCol="_counts", labelCol="_label", weightCol="_weight", probabilityCol="_posterior",
+                        rawPredictionCol="", predictionCol="", smoothing=SMOOTHING)]
     return Mixture(learned, Pipeline(stages=steps).fit(rows))
 
 
@@ -87,7 +85,7 @@ def with_membership(docs: DataFrame, mixture: Mixture) -> DataFrame:
     if mixture.classifier is None:
         return docs.withColumn("_member", F.array(*(F.lit(1.0) for _ in mixture.domains)).cast("array<double>")).drop("_terms")
     return (mixture.classifier.transform(docs).withColumn("_member", vector_to_array("_posterior"))
-            .drop("_terms", "_counts", "_features", "_posterior"))
+            .drop("_terms", "_counts", "_posterior"))
 
 
 def rate(mixture: Mixture, least: float) -> Column:
