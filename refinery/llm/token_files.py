@@ -167,6 +167,8 @@ def open_folder(folder: str):
 
     if folder.startswith("file:"):
         folder = "/" + folder.removeprefix("file:").lstrip("/")
+    if folder.startswith(("s3a:", "s3n:")):  # Spark's names for what is s3 elsewhere
+        folder = "s3:" + folder.partition(":")[2]
     return fs.FileSystem.from_uri(folder)
 
 

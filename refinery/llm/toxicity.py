@@ -107,7 +107,9 @@ def significances(text: str | None, model: Model) -> tuple[float, float, list[tu
     expected = np.log(model.scale * max(1, len(words)))
     rated = [(a, b - a, float(model.decay * s - expected)) for a, b, s in segments(scores)]
     passages = [x for x in rated if x[2] > 0]
-    return max([x[2] for x in rated], default=float(-expected)), sum(x[2] for x in passages), passages
+    # A text without words holds nothing significant, though the fewest words make for the highest level.
+    least = float(-expected) if words else min(0.0, float(-expected))
+    return max([x[2] for x in rated], default=least), sum(x[2] for x in passages), passages
 
 
 def probability(best: np.ndarray, total: np.ndarray, weights: tuple[float, float, float]) -> np.ndarray:
