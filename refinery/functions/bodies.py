@@ -9,15 +9,30 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BETWEEN = re.compile(r"[\s,]*")
 COMMA_AFTER, COMMA_BEFORE = re.compile(r"\s*,\s*"), re.compile(r"\s*,\s*\Z")
 ID, EMAIL = re.compile(r'"id"\s*:\s*(\d+)\s*[,}]'), re.compile(r'"email"\s*:\s*"((?:[^"\\]|\\.)*)')
 LARGEST = 2 ** 63
+#: So many bodies are handed to Python at once; each may hold hundreds of records.
+BODIES_AT_ONCE = 100
+
+
+@contextmanager
+def few_at_once(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside hand bodies to Python in small batches, so its memory doesn't grow with the table."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, BODIES_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def parts(body: str) -> Iterator[tuple[int, int, int | None, str | None]]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.functions.bodies import body_parts, body_without
+from refinery.functions.bodies import body_parts, body_without, few_at_once
 from refinery.functions.columns import col, normalized, utc_date
 from refinery.operators import marts
 from refinery.operators.quality import DUPLICATES, QUARANTINE, REASON, ROUTE, split_versions
@@ -68,7 +68,8 @@ def erase(spark: SparkSession, address: str, table: str, silver: SilverTables, g
         finish_replacement(spark, name)
     history = spark.read.table(table)
     ids = history.filter(wrote(address) & F.col("id").isNotNull()).select("id").distinct().checkpoint()
-    erase_from_responses(spark, responses, sources, address, ids)
+    with few_at_once(spark):
+        erase_from_responses(spark, responses, sources, address, ids)
     replace_rows(silver.clean, without_commenter(spark.read.table(silver.clean), address, ids))
     nameless = history.filter(F.col("id").isNull() & ~wrote(address))
     routed = split_versions(nameless, COMMENTS.keys, COMMENTS.payload).checkpoint()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +84,21 @@ def test_every_layer_loses_the_commenter_and_nobody_else(spark, monkeypatch):
         assert spark_rows(spark.read.table(gold.comments_per_post)) == [(5, 1)] and spark_rows(spark.read.table(gold.user_engagement)) == [(50, 1)]
         kept = '[{"id": 2, "email": "a@x.example", "n": 1.0}]'
         assert sorted((r["response_id"], r["body"] or "") for r in spark.read.table(responses).collect()) == [(1, kept), (1, kept), (2, ""), (3, body)]
+
+
+def test_bodies_are_taken_apart_a_few_at_a_time(spark, monkeypatch):
+    @F.pandas_udf("string")
+    def few(bodies: pd.Series) -> pd.Series:
+        assert len(bodies) <= 100
+        return bodies
+
+    parts_of, cut = erasure.body_parts, erasure.body_without
+    monkeypatch.setattr(erasure, "body_parts", lambda body: parts_of(few(body)))
+    monkeypatch.setattr(erasure, "body_without", lambda body, spans: cut(few(body), spans))
+    table, silver, gold, posts, responses, body = layers(spark, "few")
+    more = spark.range(1000).select((F.col("id") + 10).alias("response_id"), F.lit(101).cast("bigint").alias("source_id"), F.lit(body).alias("body"),
+                                    F.to_date(F.lit("2026-03-01")).alias(erasure.LANDED_ON))
+    tables.append_evolving(more.coalesce(1), responses)
+    erasure.erase(spark, BOT, table, silver, gold, posts, responses, [101])
+    assert spark.read.table(responses).filter("response_id >= 10").select("body").distinct().count() == 1
+    assert spark.read.table(responses).filter("body like '%other@%'").count() == 1
