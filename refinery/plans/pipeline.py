@@ -58,7 +58,7 @@ def run_all(spark: SparkSession, folder: str, ws: Workspace | Layers, clock: Cal
     audit = AuditLog(spark, ws.table("audit_log"), clock)
     sources = bronze.load_sources(spark, folder)
     # One parse of every landed response, shared by both entities' ingest.
-    classified = bronze.classified_all(spark, folder, sources).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = bronze.classified_all(spark, folder, sources).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     bronzes = {}
     try:
         for entity, landed_table in (("posts", landing.POST_VERSIONS), ("comments", landing.COMMENT_VERSIONS)):
@@ -159,7 +159,7 @@ def config_refresh(spark: SparkSession, folder: str, ws: Workspace,
     audit = AuditLog(spark, ws.table("audit_log"), clock)
     sources = bronze.load_sources(spark, folder)
     # One parse of every landed response, shared by all sources.
-    responses = bronze.classified_all(spark, folder, sources).persist(StorageLevel.MEMORY_AND_DISK)
+    responses = bronze.classified_all(spark, folder, sources).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _refresh_sources(spark, sources, responses, ws, audit, clock)
     finally:

@@ -9,6 +9,7 @@ import pytest
 from refinery.operators.quality import split_versions
 from refinery.plans import gold, history, reports, runlog, sketches
 from refinery.plans.entities import POSTS
+from refinery.sources import payloads
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
@@ -48,3 +49,9 @@ def spark_formatted(df) -> str:
 def test_no_python_in_report_plans(spark, sf001, build):
     plan = plan_of(build(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_each_body_is_parsed_once(spark):
+    rows = spark.createDataFrame([('[{"id": 1}]',)], "body string").repartition(1)
+    plan = rows.select(payloads.records_of(rows["body"]).alias("r"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"parse_?json", plan, re.IGNORECASE)) == 1
